@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citegraph.session import RoundKeeper, cut_lineage
+from citegraph.session import cut_lineage
 
 
 class CyclicGraphError(ValueError):
@@ -72,28 +72,22 @@ def _repair_potential(pairs: DataFrame, hint: DataFrame, rounds: int) -> bool:
     as the longest chain of violations, on a cyclic graph it never does.
     Returns True only with a proof; False means "unknown".
     """
-    keeper = RoundKeeper(every=4)
     potential = graph_vertices(pairs).join(hint.select("id", "level"), "id", "left").select(
         "id", (F.coalesce(F.col("level"), F.lit(0)) * F.lit(1 << _BUMP_BITS)).alias("phi")
     )
-    potential = keeper.keep(potential)
-    try:
-        for _ in range(rounds + 1):
-            bumps = _violations(pairs, potential).groupBy("source").agg((F.max("phi_t") + 1).alias("bump"))
-            bumps = bumps.persist()
-            if bumps.isEmpty():
-                bumps.unpersist()
-                return True
-            potential = keeper.keep(
-                potential.join(bumps.withColumnRenamed("source", "id"), "id", "left").select(
-                    "id", F.greatest(F.col("phi"), F.coalesce(F.col("bump"), F.col("phi"))).alias("phi")
-                )
+    potential = cut_lineage(potential)
+    for _ in range(rounds + 1):
+        bumps = cut_lineage(
+            _violations(pairs, potential).groupBy("source").agg((F.max("phi_t") + 1).alias("bump"))
+        )
+        if bumps.isEmpty():
+            return True
+        potential = cut_lineage(
+            potential.join(bumps.withColumnRenamed("source", "id"), "id", "left").select(
+                "id", F.greatest(F.col("phi"), F.coalesce(F.col("bump"), F.col("phi"))).alias("phi")
             )
-            potential.count()
-            bumps.unpersist()
-        return False
-    finally:
-        keeper.release()
+        )
+    return False
 
 
 def cycle_core(edges: DataFrame) -> DataFrame:
@@ -104,8 +98,7 @@ def cycle_core(edges: DataFrame) -> DataFrame:
     whose target cites nothing. Empty exactly when the graph is acyclic;
     self-loops always remain.
     """
-    keeper = RoundKeeper(every=4)
-    core = keeper.keep(distinct_edges(edges))
+    core = cut_lineage(distinct_edges(edges))
     size = core.count()
     while size:
         sources = core.select(F.col("source").alias("v")).distinct()
@@ -113,7 +106,7 @@ def cycle_core(edges: DataFrame) -> DataFrame:
         trimmed = core.join(targets, core.source == targets.v, "left_semi").join(
             sources, core.target == sources.v, "left_semi"
         )
-        core = keeper.keep(trimmed)
+        core = cut_lineage(trimmed)
         new_size = core.count()
         if new_size == size:
             break
@@ -161,41 +154,36 @@ def citation_depth(edges: DataFrame, merge_every: int = 4) -> DataFrame:
     state = graph_vertices(pairs).join(out.withColumnRenamed("source", "id"), "id", "left").select(
         "id", F.coalesce(F.col("rem"), F.lit(0)).cast("bigint").alias("rem")
     )
-    state_keeper, edge_keeper = RoundKeeper(every=4), RoundKeeper(every=4)
-    state = state_keeper.keep(state)
+    state = cut_lineage(state)
     remaining = pairs
     peeled: list[DataFrame] = []
     chunks: list[DataFrame] = []
     level = 0
     frontier = state.where(F.col("rem") == 0).select("id")
     active = state.where(F.col("rem") > 0)
-    try:
-        while True:
-            peeled.append(frontier.select("id", F.lit(level).cast("bigint").alias("depth")))
-            if len(peeled) >= merge_every:
-                chunks.append(cut_lineage(reduce(DataFrame.unionByName, peeled)))
-                peeled = []
-            taken = frontier.withColumnRenamed("id", "target")
-            dec = (
-                remaining.join(taken, "target", "left_semi")
-                .groupBy("source")
-                .agg(F.count(F.lit(1)).alias("k"))
-                .withColumnRenamed("source", "id")
-            )
-            state = state_keeper.keep(
-                active.join(dec, "id", "left").select(
-                    "id", (F.col("rem") - F.coalesce(F.col("k"), F.lit(0))).alias("rem")
-                )
+    while True:
+        peeled.append(frontier.select("id", F.lit(level).cast("bigint").alias("depth")))
+        if len(peeled) >= merge_every:
+            chunks.append(cut_lineage(reduce(DataFrame.unionByName, peeled)))
+            peeled = []
+        taken = frontier.withColumnRenamed("id", "target")
+        dec = (
+            remaining.join(taken, "target", "left_semi")
+            .groupBy("source")
+            .agg(F.count(F.lit(1)).alias("k"))
+            .withColumnRenamed("source", "id")
+        )
+        state = cut_lineage(
+            active.join(dec, "id", "left").select(
+                "id", (F.col("rem") - F.coalesce(F.col("k"), F.lit(0))).alias("rem")
             )
-            remaining = edge_keeper.keep(remaining.join(taken, "target", "left_anti"))
-            level += 1
-            frontier = state.where(F.col("rem") == 0).select("id")
-            active = state.where(F.col("rem") > 0)
-            if frontier.isEmpty():
-                break
-        if not active.isEmpty():
-            raise CyclicGraphError("the citation graph has a directed cycle; depth is undefined")
-        return cut_lineage(reduce(DataFrame.unionByName, chunks + peeled))
-    finally:
-        state_keeper.release()
-        edge_keeper.release()
+        )
+        remaining = cut_lineage(remaining.join(taken, "target", "left_anti"))
+        level += 1
+        frontier = state.where(F.col("rem") == 0).select("id")
+        active = state.where(F.col("rem") > 0)
+        if frontier.isEmpty():
+            break
+    if not active.isEmpty():
+        raise CyclicGraphError("the citation graph has a directed cycle; depth is undefined")
+    return cut_lineage(reduce(DataFrame.unionByName, chunks + peeled))

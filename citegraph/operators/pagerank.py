@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citegraph.operators.graph import distinct_edges, graph_vertices, require_dag, vertex_degrees
-from citegraph.session import RoundKeeper, cut_lineage, shuffle_partitions
+from citegraph.session import cut_lineage, shuffle_partitions
 
 
 @dataclass
@@ -104,13 +104,13 @@ def pagerank(
     teleport: DataFrame | None = None,
     method: str = "power",
     degrees: DataFrame | None = None,
-    checkpoint_every: int = 4,
 ) -> PageRankResult:
     """PageRank scores of every vertex of ``edges``.
 
     ``teleport`` is an optional ``(id, weight)`` table for personalised
     ranking; weights are normalised over the usable rows, ids missing from
-    it get no teleport mass. Works on cyclic graphs too.
+    it get no teleport mass. Works on cyclic graphs too. The rank vector
+    is checkpointed every round.
     """
     if method not in ("power", "series"):
         raise ValueError(f"method must be 'power' or 'series', got {method!r}")
@@ -123,82 +123,74 @@ def pagerank(
     base = cut_lineage(_teleport(deg, n, teleport))
     links = _links(edges, deg)
     if method == "series":
-        return _series(links, base, d, epsilon, iterations, checkpoint_every)
-    return _power(links, base, n, d, epsilon, iterations, checkpoint_every)
+        return _series(links, base, d, epsilon, iterations)
+    return _power(links, base, n, d, epsilon, iterations)
 
 
-def _power(links, base, n, d, epsilon, iterations, checkpoint_every) -> PageRankResult:
-    keeper = RoundKeeper(every=checkpoint_every)
-    ranks = base.withColumn("r", F.lit(1.0 / n))
+def _power(links, base, n, d, epsilon, iterations) -> PageRankResult:
+    spark = links.sparkSession
+    ranks = cut_lineage(
+        base.withColumn("r", F.lit(1.0 / n)).repartition(shuffle_partitions(spark), "id")
+    )
     dangling_mass = base.where("dangling").count() / n
     change = float("inf")
     rounds = 0
-    try:
-        while rounds < iterations:
-            rounds += 1
-            contrib = (
-                links.join(ranks.select(F.col("id").alias("source"), "r"), "source")
-                .groupBy("target")
-                .agg(F.sum(F.col("r") * F.col("w")).alias("s"))
-            )
-            new = ranks.join(contrib.withColumnRenamed("target", "id"), "id", "left").select(
-                "id",
-                "dangling",
-                "p",
-                F.col("r").alias("r_prev"),
-                (
-                    F.lit(1.0 - d) * F.col("p")
-                    + F.lit(d) * (F.coalesce(F.col("s"), F.lit(0.0)) + F.col("p") * F.lit(dangling_mass))
-                ).alias("r"),
-            )
-            new = keeper.keep(new)
-            stats = new.agg(
-                F.sum(F.abs(F.col("r") - F.col("r_prev"))).alias("change"),
-                F.sum(F.when(F.col("dangling"), F.col("r")).otherwise(F.lit(0.0))).alias("dangling"),
-            ).first()
-            change = float(stats["change"])
-            dangling_mass = float(stats["dangling"])
-            ranks = new.drop("r_prev")
-            if change < epsilon:
-                break
-        result = cut_lineage(ranks.select("id", F.col("r").alias("page_rank")))
-    finally:
-        keeper.release()
-    return PageRankResult(result, rounds, change)
-
-
-def _series(links, base, d, epsilon, iterations, checkpoint_every) -> PageRankResult:
-    keeper = RoundKeeper(every=checkpoint_every)
-    mass = base.where(F.col("p") > 0).select("id", F.col("p").alias("m"))
-    terms: list[DataFrame] = []
-    chunks: list[DataFrame] = []
+    while rounds < iterations:
+        rounds += 1
+        contrib = (
+            links.join(ranks.select(F.col("id").alias("source"), "r"), "source")
+            .groupBy(F.col("target").alias("id"))
+            .agg(F.sum(F.col("r") * F.col("w")).alias("s"))
+        )
+        new = ranks.join(contrib, "id", "left").select(
+            "id",
+            "dangling",
+            "p",
+            F.col("r").alias("r_prev"),
+            (
+                F.lit(1.0 - d) * F.col("p")
+                + F.lit(d) * (F.coalesce(F.col("s"), F.lit(0.0)) + F.col("p") * F.lit(dangling_mass))
+            ).alias("r"),
+        )
+        # The round refers to the previous ranks twice, so its lineage is
+        # cut every round; the checkpoint is also what survives a lost executor.
+        new = cut_lineage(new)
+        stats = new.agg(
+            F.sum(F.abs(F.col("r") - F.col("r_prev"))).alias("change"),
+            F.sum(F.when(F.col("dangling"), F.col("r")).otherwise(F.lit(0.0))).alias("dangling"),
+        ).first()
+        change = float(stats["change"])
+        dangling_mass = float(stats["dangling"])
+        ranks = new.drop("r_prev")
+        if change < epsilon:
+            break
+    return PageRankResult(ranks.select("id", F.col("r").alias("page_rank")), rounds, change)
+
+
+def _series(links, base, d, epsilon, iterations) -> PageRankResult:
+    mass = cut_lineage(base.where(F.col("p") > 0).select("id", F.col("p").alias("m")))
+    terms: list[DataFrame] = [mass]
     rounds = 0
     remaining = float("inf")
-    try:
-        while rounds < iterations:
-            terms.append(mass)
-            if len(terms) >= checkpoint_every:
-                chunks.append(cut_lineage(reduce(DataFrame.unionByName, terms)))
-                terms = []
-            rounds += 1
-            mass = keeper.keep(
-                links.join(mass.withColumnRenamed("id", "source"), "source")
-                .groupBy(F.col("target").alias("id"))
-                .agg(F.sum(F.lit(d) * F.col("m") * F.col("w")).alias("m"))
-            )
-            remaining = mass.agg(F.sum("m")).first()[0] or 0.0
-            if remaining < epsilon:
-                terms.append(mass)
-                break
-        series = reduce(DataFrame.unionByName, chunks + terms)
-        x = series.groupBy("id").agg(F.sum("m").alias("x"))
-        total = x.agg(F.sum("x").alias("_t"))
-        scores = base.select("id").join(x, "id", "left").crossJoin(F.broadcast(total))
-        result = cut_lineage(
-            scores.select("id", (F.coalesce(F.col("x"), F.lit(0.0)) / F.col("_t")).alias("page_rank"))
+    while rounds < iterations:
+        rounds += 1
+        # Every term is needed again for the final sum, so each is stored.
+        mass = cut_lineage(
+            links.join(mass.withColumnRenamed("id", "source"), "source")
+            .groupBy(F.col("target").alias("id"))
+            .agg(F.sum(F.lit(d) * F.col("m") * F.col("w")).alias("m"))
         )
-    finally:
-        keeper.release()
+        remaining = mass.agg(F.sum("m")).first()[0] or 0.0
+        terms.append(mass)
+        if remaining < epsilon:
+            break
+    series = reduce(DataFrame.unionByName, terms)
+    x = series.groupBy("id").agg(F.sum("m").alias("x"))
+    total = x.agg(F.sum("x").alias("_t"))
+    scores = base.select("id").join(x, "id", "left").crossJoin(F.broadcast(total))
+    result = cut_lineage(
+        scores.select("id", (F.coalesce(F.col("x"), F.lit(0.0)) / F.col("_t")).alias("page_rank"))
+    )
     return PageRankResult(result, rounds, float(remaining))
 
 

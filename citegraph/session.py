@@ -94,38 +94,6 @@ def cut_lineage(df: DataFrame) -> DataFrame:
         held.unpersist()
 
 
-class RoundKeeper:
-    """Keeps the state of an iterative job between rounds.
-
-    Every round's table is persisted (computed once, reused by the next
-    round); every ``every``-th round it is checkpointed to reliable storage
-    and the persisted rounds before it are released. A lost executor thus
-    costs at most ``every`` rounds of recomputation, and plans stay small.
-    """
-
-    def __init__(self, every: int = 4):
-        self.every = max(1, int(every))
-        self.rounds = 0
-        self._held: list[DataFrame] = []
-
-    def keep(self, df: DataFrame) -> DataFrame:
-        self.rounds += 1
-        if self.rounds % self.every == 0:
-            out = cut_lineage(df)
-            self.release()
-            return out
-        out = df.persist(StorageLevel.MEMORY_AND_DISK)
-        self._held.append(out)
-        if len(self._held) > self.every:
-            self._held.pop(0).unpersist()
-        return out
-
-    def release(self) -> None:
-        for d in self._held:
-            d.unpersist()
-        self._held = []
-
-
 def shuffle_partitions(spark: SparkSession) -> int:
     try:
         return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
