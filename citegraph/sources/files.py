@@ -34,3 +34,9 @@ def list_files(spark: SparkSession, path: str) -> list[str]:
         else:
             out.append(status.getPath().toString())
     return sorted(out)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists."""
+    fs, hpath = _fs_and_path(spark, path)
+    return bool(fs.exists(hpath))
