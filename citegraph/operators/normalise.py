@@ -104,7 +104,7 @@ def _middle_stats(blocks: DataFrame, ranges: DataFrame, n_blocks: int) -> DataFr
     pieces = ranges.where(F.col("t") - F.col("s") >= 2).select(
         "s", "t", F.explode(F.sequence(F.lit(0), F.lit(levels))).alias("j")
     )
-    pow2 = F.shiftleft(F.lit(1).cast("bigint"), F.col("j"))
+    pow2 = F.expr("shiftleft(CAST(1 AS BIGINT), j)")
     lj = F.floor((lo + pow2 - 1) / pow2)
     rj = F.floor(hi / pow2)
     pieces = pieces.select(
