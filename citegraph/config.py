@@ -38,7 +38,7 @@ class RankConfig:
     iterations: int = 1000
     damping: float = 0.5
     epsilon: float = 1e-13
-    method: str = "power"
+    method: str = "series"
     out_degree: str = "out_degree"
     aggregation: str = "quarter"
     field: str = "page_rank"

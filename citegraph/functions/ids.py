@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _DIGITS = r"^[0-9]{1,19}$"
-_INT64_MAX = 9223372036854775807
+PREFIX = "pub."
 
 
 def _col(c: str | Column) -> Column:
@@ -19,14 +19,14 @@ def _col(c: str | Column) -> Column:
 
 def strip_prefix(raw_id: str | Column) -> Column:
     """Remove one leading ``pub.`` (case-sensitive)."""
-    return F.regexp_replace(_col(raw_id), r"^pub\.", "")
+    c = _col(raw_id)
+    return F.when(c.startswith(PREFIX), F.substring(c, len(PREFIX) + 1, 1 << 30)).otherwise(c)
 
 
 def _digits_to_long(s: Column) -> Column:
-    # 1-19 digits always fit decimal(20,0); keep the value only when it also
-    # fits a signed 64-bit integer. No cast here can raise, ANSI mode or not.
-    dec = F.when(s.rlike(_DIGITS), s).cast("decimal(20,0)")
-    return F.when(dec <= F.lit(_INT64_MAX).cast("decimal(20,0)"), dec.cast("bigint"))
+    # Only plain ASCII digits are accepted (no sign, no blanks); try_cast
+    # gives null on overflow, so no cast here can raise, ANSI mode or not.
+    return F.when(s.rlike(_DIGITS), s.try_cast("bigint"))
 
 
 def numeric_id(raw_id: str | Column) -> Column:

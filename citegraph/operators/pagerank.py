@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citegraph.operators.graph import distinct_edges, graph_vertices, require_dag, vertex_degrees
-from citegraph.session import cut_lineage, shuffle_partitions
+from citegraph.session import cut_lineage, materialize, shuffle_partitions
 
 
 @dataclass
@@ -115,7 +115,7 @@ def pagerank(
     if method not in ("power", "series"):
         raise ValueError(f"method must be 'power' or 'series', got {method!r}")
     d = float(damping)
-    deg = cut_lineage(degrees if degrees is not None else vertex_degrees(edges))
+    deg = degrees if degrees is not None else materialize(vertex_degrees(edges))
     n = deg.count()
     if n == 0:
         empty = deg.select("id", F.lit(None).cast("double").alias("page_rank")).limit(0)
@@ -167,26 +167,46 @@ def _power(links, base, n, d, epsilon, iterations) -> PageRankResult:
     return PageRankResult(ranks.select("id", F.col("r").alias("page_rank")), rounds, change)
 
 
-def _series(links, base, d, epsilon, iterations) -> PageRankResult:
-    mass = cut_lineage(base.where(F.col("p") > 0).select("id", F.col("p").alias("m")))
-    terms: list[DataFrame] = [mass]
+def _series(links, base, d, epsilon, iterations, batch=8) -> PageRankResult:
+    """Walk series, ``batch`` rounds per Spark job.
+
+    A round reads only the previous round's mass, so several rounds chain
+    into one plan without it growing more than linearly; their terms are
+    written together in one checkpoint and their total masses fetched in
+    one small aggregate. Terms after the first round whose mass falls
+    below ``epsilon`` are discarded, so the result does not depend on the
+    batch size.
+    """
+    frontier = cut_lineage(base.where(F.col("p") > 0).select("id", F.col("p").alias("m")))
+    terms: list[DataFrame] = [frontier.withColumn("k", F.lit(0))]
     rounds = 0
     remaining = float("inf")
     while rounds < iterations:
-        rounds += 1
-        # Every term is needed again for the final sum, so each is stored.
-        mass = cut_lineage(
-            links.join(mass.withColumnRenamed("id", "source"), "source")
-            .groupBy(F.col("target").alias("id"))
-            .agg(F.sum(F.lit(d) * F.col("m") * F.col("w")).alias("m"))
-        )
-        remaining = mass.agg(F.sum("m")).first()[0] or 0.0
-        terms.append(mass)
-        if remaining < epsilon:
+        steps = []
+        m = frontier
+        for j in range(min(batch, iterations - rounds)):
+            m = (
+                links.join(m.withColumnRenamed("id", "source"), "source")
+                .groupBy(F.col("target").alias("id"))
+                .agg(F.sum(F.lit(d) * F.col("m") * F.col("w")).alias("m"))
+            )
+            steps.append(m.withColumn("k", F.lit(rounds + j + 1)))
+        block = cut_lineage(reduce(DataFrame.unionByName, steps))
+        # One row per round of the batch: a bounded result.
+        masses = {r["k"]: float(r["s"]) for r in block.groupBy("k").agg(F.sum("m").alias("s")).collect()}
+        done = rounds + len(steps)
+        stop = next((k for k in range(rounds + 1, done + 1) if masses.get(k, 0.0) < epsilon), None)
+        if stop is not None:
+            terms.append(block.where(F.col("k") <= stop))
+            rounds, remaining = stop, masses.get(stop, 0.0)
             break
+        terms.append(block)
+        rounds, remaining = done, masses[done]
+        frontier = block.where(F.col("k") == done).drop("k")
     series = reduce(DataFrame.unionByName, terms)
     x = series.groupBy("id").agg(F.sum("m").alias("x"))
     total = x.agg(F.sum("x").alias("_t"))
+    # ``total`` has exactly one row.
     scores = base.select("id").join(x, "id", "left").crossJoin(F.broadcast(total))
     result = cut_lineage(
         scores.select("id", (F.coalesce(F.col("x"), F.lit(0.0)) / F.col("_t")).alias("page_rank"))
@@ -218,7 +238,7 @@ def graph_metrics(
     before any score is computed.
     """
     require_dag(edges, hint)
-    deg = cut_lineage(vertex_degrees(edges))
+    deg = materialize(vertex_degrees(edges))
     pr = pagerank(edges, damping, epsilon, iterations, teleport, method, degrees=deg)
     table = pr.ranks.join(deg, "id").select("id", "page_rank", "in_degree", "out_degree")
     return GraphMetrics(table, pr.iterations, pr.last_change)

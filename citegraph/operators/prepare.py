@@ -18,14 +18,14 @@ Steps, in order:
 Pruning works on ``_min_date`` only, so the random date fill never changes
 the graph.
 
-Scale notes. Article records are first compacted to one row per id text
-holding its distinct ``(_min_date, copies)`` pairs, so each citation row
-meets exactly one row on each side of the two joins: a publication that
-arrives in many copies is one small row, not a hot join key. The number of
-edges a citation row yields is computed with higher-order array functions
-and expanded at the end. The hot *cited* id (a tenth of all citation rows
-in real extracts) meets a one-row build side, which AQE's skew-join
-handling splits across tasks.
+Scale notes. Article records are first compacted to one row per
+``(id text, _min_date)`` with the number of copies, so a publication that
+arrives in many copies is one small row, not a hot join key; its copies
+come back by expanding each kept pair into ``copies x copies`` edge rows.
+The two joins, the date filter and the expansion stay inside whole-stage
+code generation. The hot *cited* id (a tenth of all citation rows in real
+extracts) meets a build side of one row per date, which AQE's skew-join
+handling splits across tasks when the join is shuffled.
 """
 
 from __future__ import annotations
@@ -126,15 +126,37 @@ def match_citations(cits: DataFrame, info: DataFrame, columns: Columns = Columns
     )
 
 
+def date_copies(info: DataFrame, id_col: str = "id") -> DataFrame:
+    """Dated article rows compacted to ``(id, _min_date, n)``: ``n`` copies per date.
+
+    A record delivered in many identical copies becomes one row, so it is
+    never a hot join key; its copies are restored by multiplying edges.
+    """
+    return (
+        info.where(F.col(MIN_DATE).isNotNull())
+        .groupBy(id_col, MIN_DATE)
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+
+
 def prune_edges(cits: DataFrame, info: DataFrame, columns: Columns = Columns()) -> DataFrame:
-    """Citation rows turned into edge rows (citing text, cited text), not deduplicated."""
+    """Citation rows turned into edge rows (citing text, cited text), not deduplicated.
+
+    Two equi-joins with the compacted article dates, a filter on the dates
+    and an expansion by the number of copies on each side — all inside
+    whole-stage code generation.
+    """
     c = cits.select(columns.citing, columns.cited).where(
         F.col(columns.citing).isNotNull() & F.col(columns.cited).isNotNull()
     )
-    dated = info.where(F.col(MIN_DATE).isNotNull())
-    matched = match_citations(c, dated, columns, how="inner").where(F.col("edges") > 0)
+    copies = date_copies(info, columns.pub_id)
+    a = copies.select(F.col(columns.pub_id).alias(columns.citing), F.col(MIN_DATE).alias("_a_d"), F.col("n").alias("_a_n"))
+    b = copies.select(F.col(columns.pub_id).alias(columns.cited), F.col(MIN_DATE).alias("_b_d"), F.col("n").alias("_b_n"))
+    matched = c.join(a, columns.citing).join(b, columns.cited).where(F.col("_b_d") < F.col("_a_d"))
     return matched.select(
-        columns.citing, columns.cited, F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("edges"))).alias("_k")
+        columns.citing,
+        columns.cited,
+        F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_a_n") * F.col("_b_n"))).alias("_k"),
     ).drop("_k")
 
 

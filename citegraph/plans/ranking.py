@@ -3,8 +3,9 @@
 :class:`RankingJob` holds one run over a publications table and a
 citations table. Stages are computed on first use and kept, so reports
 that need several of them (sizes of every stage, say) pay for each once.
-The pruned edge list is checkpointed as soon as it is built: every later
-stage — degrees, the DAG check, PageRank — starts from it.
+The pruned edge list is computed once and kept as soon as it is built:
+every later stage — degrees, the DAG check, PageRank — starts from it.
+Iterative stages checkpoint their own state.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from citegraph.operators.normalise import Normalised, time_normalise
 from citegraph.operators.pagerank import GraphMetrics, graph_metrics
 from citegraph.operators.prepare import PreparedGraph, date_hint, prepare_graph
 from citegraph.operators.quality import require_input_schema
-from citegraph.session import cut_lineage
+from citegraph.session import cut_lineage, materialize
 from citegraph.sources import tables
 
 CLEAN_COLUMNS = ["id", "page_rank", "in_degree", "out_degree", "publication_date", "rescaled_pr", "nn_rescaled_pr"]
@@ -57,8 +58,8 @@ class RankingJob:
             require_input_schema(self.publications_raw, self.citations_raw, self.config.columns)
         graph = prepare_graph(self.publications_raw, self.citations_raw, self.config)
         return PreparedGraph(
-            edges=cut_lineage(graph.edges),
-            publications=cut_lineage(graph.publications),
+            edges=materialize(graph.edges),
+            publications=materialize(graph.publications),
             dated_articles=graph.dated_articles,
         )
 
@@ -72,7 +73,7 @@ class RankingJob:
 
     @cached_property
     def degrees(self) -> DataFrame:
-        return cut_lineage(vertex_degrees(self.edges))
+        return materialize(vertex_degrees(self.edges))
 
     @property
     def vertices(self) -> DataFrame:
@@ -80,7 +81,7 @@ class RankingJob:
 
     @cached_property
     def hint(self) -> DataFrame:
-        return cut_lineage(date_hint(self.prepared.dated_articles, self.config.columns.pub_id))
+        return materialize(date_hint(self.prepared.dated_articles, self.config.columns.pub_id))
 
     @cached_property
     def metrics(self) -> GraphMetrics:
@@ -97,7 +98,7 @@ class RankingJob:
     @cached_property
     def ranked(self) -> DataFrame:
         """Graph metrics joined to the prepared publications (repeated rows repeat)."""
-        return cut_lineage(self.metrics.table.join(self.publications, "id"))
+        return materialize(self.metrics.table.join(self.publications, "id"))
 
     @cached_property
     def normalised(self) -> Normalised:

@@ -79,6 +79,18 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/citegraph/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and keep it (memory, spilling to disk).
+
+    For tables with short lineage that several later stages read: a lost
+    block is recomputed from the inputs. Iterative state, whose lineage
+    grows every round, goes through :func:`cut_lineage` instead.
+    """
+    held = df.persist(StorageLevel.MEMORY_AND_DISK)
+    held.count()
+    return held
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in reliable checkpoint storage and return it.
 

@@ -33,7 +33,7 @@ from pyspark.sql.types import StructType
 
 from citegraph.config import Columns
 from citegraph.functions.ids import numeric_id_strict
-from citegraph.operators.prepare import match_citations
+from citegraph.operators.prepare import prune_edges
 from citegraph.operators.quality import row_issues
 from citegraph.sources.files import list_files
 
@@ -69,20 +69,14 @@ def _run(writer, available_now: bool) -> StreamingQuery:
 def stream_edges(citations: DataFrame, articles: DataFrame, columns: Columns = Columns()) -> DataFrame:
     """Edge rows ``source, target`` for a (streaming) citation table.
 
-    Each citation row is matched with the static, compacted article dates
+    Each citation row is joined with the static, compacted article dates
     exactly as in batch preparation; a non-integer id fails the stream.
     """
-    c = citations.select(columns.citing, columns.cited).where(
-        F.col(columns.citing).isNotNull() & F.col(columns.cited).isNotNull()
-    )
-    dated = articles.where(F.col("_min_date").isNotNull())
-    matched = match_citations(c, dated, columns, how="inner").where(F.col("edges") > 0)
-    edges = matched.select(
+    edges = prune_edges(citations, articles, columns)
+    return edges.select(
         numeric_id_strict(F.col(columns.citing), columns.citing).alias("source"),
         numeric_id_strict(F.col(columns.cited), columns.cited).alias("target"),
-        F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("edges"))).alias("_k"),
     )
-    return edges.drop("_k")
 
 
 def prune_citations_stream(
