@@ -20,7 +20,7 @@ from citegraph.config import RankConfig
 from citegraph.operators.graph import graph_vertices, vertex_degrees
 from citegraph.operators.normalise import Normalised, time_normalise
 from citegraph.operators.pagerank import GraphMetrics, graph_metrics
-from citegraph.operators.prepare import PreparedGraph, date_hint, prepare_graph
+from citegraph.operators.prepare import PreparedGraph, date_hint, dated_articles, prepare_graph
 from citegraph.operators.quality import require_input_schema
 from citegraph.session import cut_lineage, materialize
 from citegraph.sources import tables
@@ -63,6 +63,14 @@ class RankingJob:
             dated_articles=graph.dated_articles,
         )
 
+    def resume(self, edges: DataFrame, publications: DataFrame) -> None:
+        """Use prepared tables saved by an earlier run instead of preparing again."""
+        self.__dict__["prepared"] = PreparedGraph(
+            edges=materialize(edges),
+            publications=materialize(publications),
+            dated_articles=dated_articles(self.publications_raw, self.config),
+        )
+
     @property
     def edges(self) -> DataFrame:
         return self.prepared.edges
