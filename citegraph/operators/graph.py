@@ -139,7 +139,7 @@ def require_dag(edges: DataFrame, hint: DataFrame | None = None) -> None:
         )
 
 
-def citation_depth(edges: DataFrame, merge_every: int = 4) -> DataFrame:
+def citation_depth(edges: DataFrame, merge_every: int = 4, edge_checkpoint_every: int = 8) -> DataFrame:
     """Longest directed path (in edges) starting at each vertex.
 
     Parallel peeling (Kahn's algorithm): round 0 takes the vertices that
@@ -159,6 +159,7 @@ def citation_depth(edges: DataFrame, merge_every: int = 4) -> DataFrame:
     peeled: list[DataFrame] = []
     chunks: list[DataFrame] = []
     level = 0
+    persisted: list[DataFrame] = []
     frontier = state.where(F.col("rem") == 0).select("id")
     active = state.where(F.col("rem") > 0)
     while True:
@@ -178,12 +179,24 @@ def citation_depth(edges: DataFrame, merge_every: int = 4) -> DataFrame:
                 "id", (F.col("rem") - F.coalesce(F.col("k"), F.lit(0))).alias("rem")
             )
         )
-        remaining = cut_lineage(remaining.join(taken, "target", "left_anti"))
+        # The state is a checkpoint, so this plan grows by one join per round:
+        # persisting is enough, with a checkpoint every few rounds.
+        shrunk = remaining.join(taken, "target", "left_anti")
+        if (level + 1) % edge_checkpoint_every == 0:
+            remaining = cut_lineage(shrunk)
+            for held in persisted:
+                held.unpersist()
+            persisted = []
+        else:
+            remaining = shrunk.persist()
+            persisted.append(remaining)
         level += 1
         frontier = state.where(F.col("rem") == 0).select("id")
         active = state.where(F.col("rem") > 0)
         if frontier.isEmpty():
             break
+    for held in persisted:
+        held.unpersist()
     if not active.isEmpty():
         raise CyclicGraphError("the citation graph has a directed cycle; depth is undefined")
     return cut_lineage(reduce(DataFrame.unionByName, chunks + peeled))
