@@ -22,12 +22,31 @@ from citegraph.llm.running_totals import running_total, unit_hash
 from citegraph.llm.storage import stored
 from citegraph.llm.texts import chunks
 
-#: Words whose ids a Python worker remembers.
-REMEMBERED_WORDS = 400_000
+#: Words whose ids a Python worker remembers, and words it tokenises at a time.
+REMEMBERED_WORDS, LEARNT_AT_ONCE = 200_000, 8192
+
+_LETTERS, _MARKS = np.zeros(256, bool), np.zeros(256, bool)
+_LETTERS[list(b"abcdefghijklmnopqrstuvwxyz0123456789")] = True
+_MARKS[list(b".,:;!?*%$&#|")] = True
+
+
+def _word_list(text: bytes) -> list[bytes]:
+    """The words of a text in lower case, with marks that follow a letter as words of their own.
+
+    The tokenizer cuts there anyway and ignores case, so the ids are the same
+    and far fewer words are distinct. A text that may hold special tokens,
+    which look like ``<|name|>``, is left as it is.
+    """
+    if b"<|" not in text:
+        text = text.lower()
+        seen = np.frombuffer(text, np.uint8)
+        cuts = np.flatnonzero(_LETTERS[seen[:-1]] & _MARKS[seen[1:]]) + 1
+        text = np.insert(seen, cuts, 32).tobytes()
+    return text.split()
 
 
 class WordTokens:
-    """Token ids of texts, for tokenizers that never join text across white space.
+    """Token ids of texts, for tokenizers that ignore case and white space and part letters from marks.
 
     Each distinct word is tokenised once and remembered.
     """
@@ -52,11 +71,12 @@ class WordTokens:
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
         """The ids of each text."""
-        split = [t.split() for t in texts]
+        split = [_word_list(t) for t in texts]
         if len(self.index) > REMEMBERED_WORDS:
             self.forget()
-        if new := list({w for words in split for w in words if w not in self.index}):
-            self.learn(new)
+        new = list({w for words in split for w in words if w not in self.index})
+        for at in range(0, len(new), LEARNT_AT_ONCE):
+            self.learn(new[at : at + LEARNT_AT_ONCE])
         out = []
         for words in split:
             at = np.fromiter(map(self.index.__getitem__, words), np.int64, len(words))
@@ -84,8 +104,8 @@ def tokenised_pieces(
     A document is its token ids followed by ``end_id``; a null or blank text
     is ``end_id`` alone. Only documents longer than ``max_tokens`` are cut,
     into pieces of that length and a shorter last one. The tokenizer must
-    treat white space as a border between tokens, and its file must lie at
-    ``tokenizer_path`` on every executor.
+    ignore case, and cut at white space and between letters and marks; its
+    file must lie at ``tokenizer_path`` on every executor.
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
