@@ -132,7 +132,7 @@ def remove_repeats(docs: DataFrame, window: int = 50, id_col: str = "doc_id", te
     """
     kind = docs.schema[id_col].dataType.simpleString()
     keyed = docs.select(
-        F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_key"), F.col(text_col).cast("binary").alias("data")
+        F.col(id_col).alias("doc_id"), F.hash(text_col).alias("text_key"), F.col(text_col).cast("binary").alias("data")
     )
 
     def find_spans(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -155,8 +155,10 @@ def remove_repeats(docs: DataFrame, window: int = 50, id_col: str = "doc_id", te
                 if out:
                     yield pd.concat(out)
 
-    shape = f"doc_id {kind}, text_key long, anchor long, content long, first int, windows int"
+    shape = f"doc_id {kind}, text_key int, anchor long, content long, first int, windows int"
     spans = stored(keyed.where("doc_id IS NOT NULL").mapInPandas(find_spans, shape), "spans")
+    shared = spans.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
+    spans = stored(spans.join(shared.select("anchor"), "anchor"), "shared-spans")
 
     # Equal spans: every document but the first one repeats all their words.
     contents = spans.groupBy("anchor", "content").agg(
@@ -171,11 +173,7 @@ def remove_repeats(docs: DataFrame, window: int = 50, id_col: str = "doc_id", te
     )
 
     # Spans of one anchor that differ may still share windows; one document stands for each content.
-    mixed = (
-        contents.groupBy("anchor")
-        .agg(F.count(F.lit(1)).alias("n"), F.min("at.doc_id").alias("low"), F.max("at.doc_id").alias("high"))
-        .where("n > 1 AND low < high")
-    )
+    mixed = contents.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     by_document = (
         contents.join(mixed.select("anchor"), "anchor")
         .select("at.*", "anchor", "content")
@@ -200,7 +198,7 @@ def remove_repeats(docs: DataFrame, window: int = 50, id_col: str = "doc_id", te
                         }
                     )
 
-    shape = f"doc_id {kind}, text_key long, anchor long, content long, shift int, name long"
+    shape = f"doc_id {kind}, text_key int, anchor long, content long, shift int, name long"
     located = keyed.repartition("doc_id", "text_key")  # the texts are shuffled once, for both joins
     windows = stored(located.join(by_document, ["doc_id", "text_key"]).mapInPandas(find_windows, shape), "windows")
     least = windows.groupBy("anchor", "name").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("last_doc"))
