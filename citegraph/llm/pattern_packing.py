@@ -9,6 +9,7 @@ up its place by its length and its rank among documents of that length.
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections.abc import Iterator
 
@@ -23,7 +24,9 @@ from citegraph.llm.storage import stored
 from citegraph.llm.texts import chunks
 
 #: Words whose ids a Python worker remembers, and words it tokenises at a time.
-REMEMBERED_WORDS, LEARNT_AT_ONCE = 200_000, 8192
+REMEMBERED_WORDS, LEARNT_AT_ONCE = 200_000, 4096
+#: Bytes of text tokenised at a time.
+CHUNK = 1_000_000
 
 _LETTERS, _MARKS = np.zeros(256, bool), np.zeros(256, bool)
 _LETTERS[list(b"abcdefghijklmnopqrstuvwxyz0123456789")] = True
@@ -52,6 +55,7 @@ class WordTokens:
     """
 
     def __init__(self, path: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already gives every core a task
         self.tokenizer = Tokenizer.from_file(path)
         self.forget()
 
@@ -113,7 +117,7 @@ def tokenised_pieces(
             _loaded[tokenizer_path] = WordTokens(tokenizer_path)
         tokens = _loaded[tokenizer_path]
         for batch in batches:
-            for part in chunks(batch, "data"):
+            for part in chunks(batch, "data", CHUNK):
                 rows = []
                 encoded = tokens.encode([t or b"" for t in part["data"]])
                 for doc_id, ids in zip(part["doc_id"], encoded):
