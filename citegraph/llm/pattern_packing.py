@@ -64,10 +64,13 @@ class WordTokens:
         self.ids, self.starts, self.lengths = np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.int64)
 
     def learn(self, words: list[bytes]) -> None:
-        found = self.tokenizer.encode_batch_fast([w.decode("utf-8") for w in words], add_special_tokens=False)
-        ids = [e.ids for e in found]
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-        flat = np.fromiter((i for e in ids for i in e), np.uint32, int(lengths.sum()))
+        # Tokenised as one text, words cost half of what they do one by one; positions tell them apart again.
+        texts = [w.decode("utf-8") for w in words]
+        found = self.tokenizer.encode(" ".join(texts), add_special_tokens=False)
+        flat = np.array(found.ids, np.uint32)
+        begins = np.cumsum([0, *(len(t) + 1 for t in texts[:-1])])
+        of = np.searchsorted(begins, np.fromiter((a for a, _ in found.offsets), np.int64, len(flat)), side="right") - 1
+        lengths = np.bincount(of, minlength=len(words))
         self.index.update(zip(words, range(len(self.lengths), len(self.lengths) + len(words))))
         self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths) - lengths])
         self.lengths = np.concatenate([self.lengths, lengths])
