@@ -35,7 +35,7 @@ def parser() -> argparse.ArgumentParser:
     p.add_argument("--epsilon", type=float, default=1e-13)
     p.add_argument("--method", choices=["power", "series"], default="series")
     p.add_argument("--aggregation", choices=["year", "quarter", "month"], default="quarter")
-    p.add_argument("--field", default="page_rank", help="metric to normalise")
+    p.add_argument("--field", default="pagerank", help="metric to normalise")
     p.add_argument("--out-degree", default="out_degree")
     p.add_argument("--filter-out-degree", action="store_true", help="drop uncited-citing rows before normalising")
     p.add_argument("--no-time-normalise", action="store_true")
@@ -78,6 +78,8 @@ def config_from(args: argparse.Namespace) -> RankConfig:
 
 
 def run(spark: SparkSession, args: argparse.Namespace) -> dict[str, str]:
+    if bool(args.resume_edges) != bool(args.resume_publications):
+        raise ValueError("--resume-edges and --resume-publications go together")
     config = config_from(args)
     pubs, cits = args.publications, args.citations
     if args.test:

@@ -28,7 +28,9 @@ class RankConfig:
     date fill. PageRank runs with ``damping`` until the L1 change of a round
     is below ``epsilon`` or ``iterations`` rounds have run. ``aggregation``
     is the period whose busiest member sets the normalisation window, and
-    ``field`` the metric that is normalised.
+    ``field`` the metric that is normalised. ``edges_path`` and
+    ``publications_path`` name where the prepared tables are saved and read
+    again.
     """
 
     columns: Columns = field(default_factory=Columns)
@@ -41,9 +43,11 @@ class RankConfig:
     method: str = "series"
     out_degree: str = "out_degree"
     aggregation: str = "quarter"
-    field: str = "page_rank"
+    field: str = "pagerank"
     filter_out_degree: bool = False
     time_normalise: bool = True
+    edges_path: str | None = None
+    publications_path: str | None = None
 
     def __post_init__(self) -> None:
         if self.date_cutoff is not None:
@@ -56,6 +60,8 @@ class RankConfig:
             raise ValueError(f"epsilon must be positive, got {self.epsilon!r}")
         if self.method not in ("power", "series"):
             raise ValueError(f"method must be 'power' or 'series', got {self.method!r}")
+        if (self.edges_path is None) != (self.publications_path is None):
+            raise ValueError("edges_path and publications_path go together")
         check_period(self.aggregation)
 
     def with_(self, **changes) -> "RankConfig":

@@ -20,10 +20,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Strict shape of a complete date built from fixed character positions.
-_YMD_FIXED = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_YMD_FIXED = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # Shape accepted when reading a filled date: four-digit year, one- or
 # two-digit month and day, nothing else (no blanks, no time suffix).
-_YMD_LOOSE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+_YMD_LOOSE = r"\A[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 
 PERIODS = ("year", "quarter", "month")
 
@@ -93,9 +93,9 @@ def date_form(raw: str | Column) -> Column:
     s = _col(raw)
     return (
         F.when(s.isNull(), F.lit("null"))
-        .when(s.rlike(r"^[0-9]{4}$"), F.lit("year"))
-        .when(s.rlike(r"^[0-9]{4}-[0-9]{2}$"), F.lit("month"))
-        .when(s.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.lit("day"))
+        .when(s.rlike(r"\A[0-9]{4}\z"), F.lit("year"))
+        .when(s.rlike(r"\A[0-9]{4}-[0-9]{2}\z"), F.lit("month"))
+        .when(s.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.lit("day"))
         .otherwise(F.lit("other"))
     )
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DIGITS = r"^[0-9]{1,19}$"
+_DIGITS = r"\A[0-9]{1,19}\z"
 PREFIX = "pub."
 
 

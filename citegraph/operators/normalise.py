@@ -269,7 +269,7 @@ class Normalised:
 
 def time_normalise(
     df: DataFrame,
-    field: str = "page_rank",
+    field: str = "pagerank",
     date_col: str = "publication_date",
     aggregation: str = "quarter",
     out_degree: str = "out_degree",

@@ -13,8 +13,9 @@ round cap is reached. A dangling vertex cites nothing; its mass follows
 Each round is one join of the link table with the rank table plus one
 aggregation by target; only two scalars per round (the change and the
 dangling mass) reach the driver. The link table ``(source, target, w)``
-is built once, hash-partitioned by ``source`` and checkpointed, so rounds
-never reshuffle it: only the rank vector moves.
+is built once and kept hash-partitioned and sorted by ``source`` while the
+rounds run, so they never reshuffle it: only the rank vector moves. Lost
+parts of it are rebuilt from a checkpoint.
 
 ``method="series"`` reaches the same fixed point faster on acyclic graphs:
 because dangling mass follows ``p``, PageRank equals ``x / sum(x)`` with
@@ -22,7 +23,7 @@ because dangling mass follows ``p``, PageRank equals ``x / sum(x)`` with
 Only vertices still carrying mass take part in a round, so rounds get
 cheaper as the walk drains out of the graph. It does not reproduce the
 round count of power iteration, which :func:`pagerank` reports for
-``method="power"``.
+``method="power"``, and is left for it when the round cap could bind.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,7 +41,7 @@ from citegraph.session import cut_lineage, materialize, shuffle_partitions
 
 @dataclass
 class PageRankResult:
-    """Scores ``id, page_rank`` plus the convergence record of the run."""
+    """Scores ``id, pagerank`` plus the convergence record of the run."""
 
     ranks: DataFrame
     iterations: int
@@ -93,7 +95,9 @@ def _links(edges: DataFrame, degrees: DataFrame) -> DataFrame:
         .join(degrees.select(F.col("id").alias("source"), "out_degree"), "source")
         .select("source", "target", (F.col("n") / F.col("out_degree")).alias("w"))
     )
-    return cut_lineage(links.repartition(shuffle_partitions(spark), "source"))
+    # A checkpoint forgets how rows are partitioned, a persisted table does not.
+    by_source = cut_lineage(links).repartition(shuffle_partitions(spark), "source").sortWithinPartitions("source")
+    return by_source.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def pagerank(
@@ -118,13 +122,17 @@ def pagerank(
     deg = degrees if degrees is not None else materialize(vertex_degrees(edges))
     n = deg.count()
     if n == 0:
-        empty = deg.select("id", F.lit(None).cast("double").alias("page_rank")).limit(0)
+        empty = deg.select("id", F.lit(None).cast("double").alias("pagerank")).limit(0)
         return PageRankResult(empty, 0, 0.0)
     base = cut_lineage(_teleport(deg, n, teleport))
     links = _links(edges, deg)
-    if method == "series":
-        return _series(links, base, d, epsilon, iterations)
-    return _power(links, base, n, d, epsilon, iterations)
+    try:
+        # The series gives the fixed point only, not the scores of a round at which a cap stops.
+        if method == "series" and 2 * d ** (iterations - 1) < epsilon:
+            return _series(links, base, d, epsilon, iterations)
+        return _power(links, base, n, d, epsilon, iterations)
+    finally:
+        links.unpersist()
 
 
 def _power(links, base, n, d, epsilon, iterations) -> PageRankResult:
@@ -164,7 +172,7 @@ def _power(links, base, n, d, epsilon, iterations) -> PageRankResult:
         ranks = new.drop("r_prev")
         if change < epsilon:
             break
-    return PageRankResult(ranks.select("id", F.col("r").alias("page_rank")), rounds, change)
+    return PageRankResult(ranks.select("id", F.col("r").alias("pagerank")), rounds, change)
 
 
 def _series(links, base, d, epsilon, iterations, batch=8) -> PageRankResult:
@@ -209,14 +217,14 @@ def _series(links, base, d, epsilon, iterations, batch=8) -> PageRankResult:
     # ``total`` has exactly one row.
     scores = base.select("id").join(x, "id", "left").crossJoin(F.broadcast(total))
     result = cut_lineage(
-        scores.select("id", (F.coalesce(F.col("x"), F.lit(0.0)) / F.col("_t")).alias("page_rank"))
+        scores.select("id", (F.coalesce(F.col("x"), F.lit(0.0)) / F.col("_t")).alias("pagerank"))
     )
     return PageRankResult(result, rounds, float(remaining))
 
 
 @dataclass
 class GraphMetrics:
-    """``id, page_rank, in_degree, out_degree`` per vertex, and the run record."""
+    """``id, pagerank, in_degree, out_degree`` per vertex, and the run record."""
 
     table: DataFrame
     iterations: int
@@ -240,7 +248,7 @@ def graph_metrics(
     require_dag(edges, hint)
     deg = materialize(vertex_degrees(edges))
     pr = pagerank(edges, damping, epsilon, iterations, teleport, method, degrees=deg)
-    table = pr.ranks.join(deg, "id").select("id", "page_rank", "in_degree", "out_degree")
+    table = pr.ranks.join(deg, "id").select("id", "pagerank", "in_degree", "out_degree")
     return GraphMetrics(table, pr.iterations, pr.last_change)
 
 

@@ -38,6 +38,7 @@ from pyspark.sql import functions as F
 from citegraph.config import Columns, RankConfig
 from citegraph.functions.dates import filled_date, min_date, parse_cutoff, parse_filled_date
 from citegraph.functions.ids import numeric_id, numeric_id_strict
+from citegraph.session import cut_lineage
 
 MIN_DATE = "_min_date"
 
@@ -116,7 +117,8 @@ def match_citations(cits: DataFrame, info: DataFrame, columns: Columns = Columns
     text), ``citing_dates``/``cited_dates`` and ``edges``, the number of
     edge rows the citation yields. ``how='left'`` keeps every citation row.
     """
-    compact = compact_dates(info, columns.pub_id)
+    # Without a checkpoint, the aggregation's own partitioning would keep Spark from splitting a hot cited id.
+    compact = cut_lineage(compact_dates(info, columns.pub_id))
     matched = cits.join(
         _side(compact, columns.pub_id, columns.citing, "citing"), on=columns.citing, how=how
     ).join(_side(compact, columns.pub_id, columns.cited, "cited"), on=columns.cited, how=how)

@@ -6,11 +6,16 @@ run in one pass with map-side combining and never gather raw rows.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citegraph.operators.graph import graph_vertices
 
+#: Most items that Spark's frequent-items sketch can track.
+MOST_TRACKED = 1_000_000
+
 
 def approx_vertex_count(edges: DataFrame, rsd: float = 0.005) -> DataFrame:
     """Estimated number of distinct edge endpoints (HyperLogLog++)."""
@@ -18,41 +23,33 @@ def approx_vertex_count(edges: DataFrame, rsd: float = 0.005) -> DataFrame:
     return ends.agg(F.approx_count_distinct("id", rsd).cast("double").alias("vertices"))
 
 
-def heavy_hitters(
-    df: DataFrame,
-    column: str,
-    share: float = 0.01,
-    candidates: int = 200,
-    tracked: int = 16384,
-) -> DataFrame:
+def heavy_hitters(df: DataFrame, column: str, share: float = 0.01) -> DataFrame:
     """Values of ``column`` holding at least ``share`` of all rows, with exact counts.
 
     Two passes. A frequent-items sketch (``approx_top_k``) over the whole
-    column proposes at most ``candidates`` values; its error is a small
-    fraction of the row count, far below ``share``, so every value at or
-    above ``share`` is among them. The candidates — a list bounded by
-    ``candidates`` — are then counted exactly in a second scan and kept
-    when their count reaches ``share`` of all rows. Nulls are never
-    reported but count in the total.
+    column proposes candidates. It is sized by ``share`` so that its error
+    stays below half of it: every value at or above ``share`` is then among
+    the at most ``2 / share`` values estimated at half of it. These are
+    counted exactly in a second scan. Nulls are never reported but count in
+    the total. A share that needs a larger sketch than Spark offers raises
+    ``ValueError``.
     """
     if not 0.0 < share < 1.0:
         raise ValueError(f"share must lie strictly between 0 and 1, got {share!r}")
+    candidates, tracked = math.ceil(2 / share), max(16384, math.ceil(8 / share))
+    if tracked > MOST_TRACKED:
+        raise ValueError(f"share must be at least {8 / MOST_TRACKED:g}, got {share!r}")
     spark = df.sparkSession
-    col = df[column]
     totals = df.agg(
         F.count(F.lit(1)).alias("n"),
-        F.expr(f"approx_top_k(`{column}`, {int(candidates)}, {int(tracked)})").alias("top"),
+        F.expr(f"approx_top_k(`{column}`, {candidates}, {tracked})").alias("top"),
     ).first()
     n = int(totals["n"])
-    if n == 0 or not totals["top"]:
-        return spark.createDataFrame([], f"`{column}` string, n_rows bigint")
-    # Keep candidates down to half the share: sketch error cannot hide a
-    # value that really holds ``share`` below that.
     floor = share * n / 2.0
-    picked = [row["item"] for row in totals["top"] if row["item"] is not None and row["count"] >= floor]
-    if not picked:
-        return spark.createDataFrame([], f"`{column}` string, n_rows bigint")
-    counted = df.where(col.isin(picked)).groupBy(col.alias(column)).agg(F.count(F.lit(1)).alias("n_rows"))
+    picked = [(r["item"],) for r in totals["top"] or [] if r["item"] is not None and r["count"] >= floor]
+    kind = df.schema[column].dataType.simpleString()
+    wanted = spark.createDataFrame(picked, f"`{column}` {kind}")  # at most 2 / share rows
+    counted = df.join(F.broadcast(wanted), column, "left_semi").groupBy(column).agg(F.count(F.lit(1)).alias("n_rows"))
     return counted.where(F.col("n_rows") >= F.lit(share * n))
 
 

@@ -69,13 +69,22 @@ class VersionTable:
 
     Each upsert writes a new snapshot folder under ``root`` and never
     rewrites the snapshot it reads, so a failed upsert leaves the table as
-    it was. ``current()`` reads the newest complete snapshot.
+    it was. ``current()`` reads the newest complete snapshot, also one that
+    an earlier session wrote.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._snapshots: list[str] = []
+        self._snapshots = self._complete()
+
+    def _complete(self) -> list[str]:
+        """Snapshots under ``root`` whose write has ended, oldest first."""
+        jvm, conf = self.spark._jvm, self.spark._jsc.hadoopConfiguration()
+        folder = jvm.org.apache.hadoop.fs.Path(self.root)
+        files = folder.getFileSystem(conf)
+        done = files.globStatus(jvm.org.apache.hadoop.fs.Path(folder, "snapshot-*/_SUCCESS")) or []
+        return sorted(f.getPath().getParent().toString() for f in done)
 
     def current(self) -> DataFrame | None:
         if not self._snapshots:

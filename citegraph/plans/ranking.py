@@ -20,20 +20,20 @@ from citegraph.config import RankConfig
 from citegraph.operators.graph import graph_vertices, vertex_degrees
 from citegraph.operators.normalise import Normalised, time_normalise
 from citegraph.operators.pagerank import GraphMetrics, graph_metrics
-from citegraph.operators.prepare import PreparedGraph, date_hint, dated_articles, prepare_graph
+from citegraph.operators.prepare import MIN_DATE, PreparedGraph, date_hint, prepare_graph
 from citegraph.operators.quality import require_input_schema
 from citegraph.session import cut_lineage, materialize
 from citegraph.sources import tables
 
-CLEAN_COLUMNS = ["id", "page_rank", "in_degree", "out_degree", "publication_date", "rescaled_pr", "nn_rescaled_pr"]
+CLEAN_COLUMNS = ["id", "pagerank", "in_degree", "out_degree", "publication_date", "rescaled_pr", "nn_rescaled_pr"]
 
 
 @dataclass
 class RankingJob:
     """One run of the ranking job over two input tables."""
 
-    publications_raw: DataFrame
-    citations_raw: DataFrame
+    publications_raw: DataFrame | None
+    citations_raw: DataFrame | None
     config: RankConfig = RankConfig()
     check_schema: bool = True
 
@@ -52,36 +52,58 @@ class RankingJob:
             config,
         )
 
+    @classmethod
+    def from_saved(cls, spark: SparkSession, config: RankConfig) -> "RankingJob":
+        """A run on the prepared tables at the configured paths, without any raw input."""
+        job = cls(None, None, config)
+        job.resume(*tables.resume_prepared(spark, config.edges_path, config.publications_path))
+        return job
+
+    def __enter__(self) -> "RankingJob":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.close()
+
+    def close(self) -> None:
+        """Release the tables this run keeps in memory; its results must be written by then."""
+        for held in self.__dict__.pop("_held", []):
+            held.unpersist()
+        for name in ("edges", "publications", "degrees", "hint", "metrics", "ranked", "normalised"):
+            self.__dict__.pop(name, None)
+
+    def _hold(self, df: DataFrame) -> DataFrame:
+        held = materialize(df)
+        self.__dict__.setdefault("_held", []).append(held)
+        return held
+
     @cached_property
     def prepared(self) -> PreparedGraph:
+        """The prepared tables as plans; nothing is computed yet."""
         if self.check_schema:
             require_input_schema(self.publications_raw, self.citations_raw, self.config.columns)
-        graph = prepare_graph(self.publications_raw, self.citations_raw, self.config)
-        return PreparedGraph(
-            edges=materialize(graph.edges),
-            publications=materialize(graph.publications),
-            dated_articles=graph.dated_articles,
-        )
+        return prepare_graph(self.publications_raw, self.citations_raw, self.config)
+
+    def save(self) -> None:
+        """Save the prepared tables at the configured paths."""
+        tables.save_prepared(self.edges, self.publications, self.config.edges_path, self.config.publications_path)
 
     def resume(self, edges: DataFrame, publications: DataFrame) -> None:
         """Use prepared tables saved by an earlier run instead of preparing again."""
-        self.__dict__["prepared"] = PreparedGraph(
-            edges=materialize(edges),
-            publications=materialize(publications),
-            dated_articles=dated_articles(self.publications_raw, self.config),
-        )
+        dated = publications.select(F.col("id").cast("string").alias(self.config.columns.pub_id), MIN_DATE)
+        self.__dict__["prepared"] = PreparedGraph(edges=edges, publications=publications, dated_articles=dated)
 
-    @property
+    @cached_property
     def edges(self) -> DataFrame:
-        return self.prepared.edges
+        return self._hold(self.prepared.edges)
 
-    @property
+    @cached_property
     def publications(self) -> DataFrame:
-        return self.prepared.publications
+        return self._hold(self.prepared.publications)
 
     @cached_property
     def degrees(self) -> DataFrame:
-        return materialize(vertex_degrees(self.edges))
+        return self._hold(vertex_degrees(self.edges))
 
     @property
     def vertices(self) -> DataFrame:
@@ -89,7 +111,7 @@ class RankingJob:
 
     @cached_property
     def hint(self) -> DataFrame:
-        return materialize(date_hint(self.prepared.dated_articles, self.config.columns.pub_id))
+        return self._hold(date_hint(self.prepared.dated_articles, self.config.columns.pub_id))
 
     @cached_property
     def metrics(self) -> GraphMetrics:
@@ -106,7 +128,7 @@ class RankingJob:
     @cached_property
     def ranked(self) -> DataFrame:
         """Graph metrics joined to the prepared publications (repeated rows repeat)."""
-        return materialize(self.metrics.table.join(self.publications, "id"))
+        return self._hold(self.metrics.table.join(self.publications, "id"))
 
     @cached_property
     def normalised(self) -> Normalised:

@@ -100,17 +100,17 @@ def date_precision_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prepare_graph_publications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Articles with filled dates, earliest possible dates and numeric ids."""
-    return _job(spark, data_dir).publications
+    return _job(spark, data_dir).prepared.publications
 
 
 def prepare_graph_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pruned citation edge list with numeric ids (not deduplicated)."""
-    return _job(spark, data_dir).edges
+    return _job(spark, data_dir).prepared.edges
 
 
 def period_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Year, quarter and month keys of each prepared publication."""
-    pubs = _job(spark, data_dir).publications
+    pubs = _job(spark, data_dir).prepared.publications
     d = F.col("publication_date")
     return pubs.select(
         "id",
@@ -150,11 +150,10 @@ def most_cited(spark: SparkSession, data_dir: str, top: int = 100) -> DataFrame:
 
 def citation_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Edge rows per citation lag in years (citing minus cited earliest year)."""
-    job = _job(spark, data_dir)
-    cols = job.config.columns
-    info = job.prepared.dated_articles.where(F.col(MIN_DATE).isNotNull())
+    cols = DEFAULT.columns
+    info = dated_articles(_pubs(spark, data_dir), DEFAULT).where(F.col(MIN_DATE).isNotNull())
     cits = _cits(spark, data_dir).select(cols.citing, cols.cited)
-    compact = compact_dates(info, cols.pub_id)
+    compact = cut_lineage(compact_dates(info, cols.pub_id))
     a = compact.select(F.col(cols.pub_id).alias(cols.citing), F.col("dates").alias("ad"))
     b = compact.select(F.col(cols.pub_id).alias(cols.cited), F.col("dates").alias("bd"))
     pairs = (
@@ -206,7 +205,7 @@ def pagerank_convergence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """PageRank of every vertex of the pruned graph (``id, page_rank``)."""
+    """PageRank of every vertex of the pruned graph (``id, pagerank``)."""
     job = _job(spark, data_dir)
     return run_pagerank(job.edges, DEFAULT.damping, DEFAULT.epsilon, DEFAULT.iterations, degrees=job.degrees).ranks
 
@@ -285,7 +284,7 @@ def rescaled_rank_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     res = cut_lineage(_job(spark, data_dir).clean_result)
     raw = global_positions(
         res,
-        [F.col("page_rank").desc(), F.col("id").asc(), F.col("publication_date").asc(), F.col("rescaled_pr").desc()],
+        [F.col("pagerank").desc(), F.col("id").asc(), F.col("publication_date").asc(), F.col("rescaled_pr").desc()],
         name="raw_rank",
         start=1,
     )
@@ -465,3 +464,30 @@ def rank_test_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     job = RankingJob.from_paths(spark, pubs, cits, DEFAULT)
     written = job.write(new_work_dir(spark, "rank-runs"), test=True)
     return spark.read.parquet(written["pr_norm_clean"])
+
+
+def age_balance_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Articles per year, and how many of them are in the top hundredth by raw and by normalised score."""
+    result = cut_lineage(rank_and_normalise(spark, data_dir))
+    top = -(-result.count() // 100)
+    year = F.year("publication_date").alias("year")
+    counts = result.groupBy(year).agg(F.count(F.lit(1)).alias("articles"))
+    for score, name in (("pagerank", "top_raw"), ("rescaled_pr", "top_normalised")):
+        placed = global_positions(result, [F.desc(score), F.asc("id"), F.asc("publication_date")], name="_place")
+        best = placed.where(F.col("_place") < top).groupBy(year).agg(F.count(F.lit(1)).alias(name))
+        counts = counts.join(best, "year", "left").withColumn(name, F.coalesce(name, F.lit(0)).cast("bigint"))
+    return counts
+
+
+def rerank_saved_graph(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the prepared graph, then rank it again from the saved tables alone.
+
+    The second run uses damping 0.85 and monthly windows, and leaves out
+    articles that cite nothing.
+    """
+    folder = new_work_dir(spark, "prepared")
+    config = RankConfig(edges_path=f"{folder}/edges", publications_path=f"{folder}/publications")
+    with _job(spark, data_dir, config) as job:
+        job.save()
+    changed = config.with_(damping=0.85, aggregation="month", filter_out_degree=True)
+    return RankingJob.from_saved(spark, changed).clean_result

@@ -95,8 +95,7 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in reliable checkpoint storage and return it.
 
     ``df`` is persisted while the checkpoint is written, so it is computed
-    once. The result keeps ``df``'s partitioning, so later joins on the
-    same key reuse it without another shuffle.
+    once. The result does not remember how ``df`` was partitioned.
     """
     ensure_checkpoint_dir(df.sparkSession)
     held = df.persist(StorageLevel.MEMORY_AND_DISK)

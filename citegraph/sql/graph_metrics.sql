@@ -24,7 +24,7 @@ walk(id, m) AS (
   SELECT e.target, sum(0.5 * w.m / v.out_degree)
   FROM walk w JOIN e ON e.source = w.id JOIN v ON v.id = w.id GROUP BY e.target),
 pr AS MATERIALIZED (
-  SELECT id, sum(m) / sum(sum(m)) OVER () AS page_rank FROM walk GROUP BY id),
+  SELECT id, sum(m) / sum(sum(m)) OVER () AS pagerank FROM walk GROUP BY id),
 filled AS (
   SELECT CAST(regexp_replace(id, '^pub\.', '') AS BIGINT) AS id,
          CASE WHEN f ~ '^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$' AND substr(f, 1, 4) <> '0000'
@@ -36,4 +36,4 @@ filled AS (
         FROM (SELECT *, CAST('0x' || substr(md5('42:' || id), 1, 8) AS BIGINT) AS h FROM info) i) x),
 scored AS MATERIALIZED (
   SELECT * FROM pr JOIN v USING (id) JOIN filled USING (id) WHERE publication_date IS NOT NULL)
-SELECT id, page_rank, in_degree, out_degree FROM pr JOIN v USING (id)
+SELECT id, pagerank, in_degree, out_degree FROM pr JOIN v USING (id)

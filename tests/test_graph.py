@@ -16,7 +16,7 @@ def edges_df(spark, pairs):
 
 
 def scores(result) -> dict:
-    return {r["id"]: r["page_rank"] for r in result.ranks.collect()}
+    return {r["id"]: r["pagerank"] for r in result.ranks.collect()}
 
 
 PAGERANK_CASES = [

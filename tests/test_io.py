@@ -136,3 +136,10 @@ def test_prepared_tables_round_trip(spark, scratch):
     assert sorted(tuple(r) for r in e2.collect()) == [(2, 1), (3, 1)]
     assert p2.count() == 1
     assert tables.run_folder("s3://bucket/out/", test=True, now=datetime(2025, 1, 2, 3, 4, 5)) == "s3://bucket/out/20250102_030405/test"
+
+
+def test_reopened_version_table_keeps_its_rows(spark, scratch):
+    row = "id string, publication_date string, publication_type string, title string, updated_at timestamp"
+    one = lambda i: as_versions(spark.createDataFrame([(i, "2001", "article", "t", None)], row), "current")
+    VersionTable(spark, scratch + "/versions").upsert(one("a"))
+    assert VersionTable(spark, scratch + "/versions").upsert(one("b")).count() == 2

@@ -7,13 +7,15 @@ import os
 from pyspark.sql import functions as F
 
 from citegraph.config import RankConfig
+from citegraph.operators.pagerank import pagerank
+from citegraph.plans import reports
 from citegraph.plans.ranking import CLEAN_COLUMNS, RankingJob
 from citegraph.sources import tables
 
 
 def rows(df):
     return sorted(
-        (r["id"], str(r["publication_date"]), round(r["page_rank"], 12), round(r["rescaled_pr"], 9)) for r in df.collect()
+        (r["id"], str(r["publication_date"]), round(r["pagerank"], 12), round(r["rescaled_pr"], 9)) for r in df.collect()
     )
 
 
@@ -38,9 +40,9 @@ def test_out_degree_filter_changes_the_window_not_the_scores(spark, small_dir):
     plain = RankingJob.from_dir(spark, small_dir)
     filtered = RankingJob.from_dir(spark, small_dir, RankConfig(filter_out_degree=True))
     assert filtered.full_result.where(F.col("out_degree") == 0).count() == 0
-    pr_plain = {r["id"]: r["page_rank"] for r in plain.ranked.collect()}
-    for r in filtered.full_result.select("id", "page_rank").collect():
-        assert r["page_rank"] == pr_plain[r["id"]]
+    pr_plain = {r["id"]: r["pagerank"] for r in plain.ranked.collect()}
+    for r in filtered.full_result.select("id", "pagerank").collect():
+        assert r["pagerank"] == pr_plain[r["id"]]
 
 
 def test_non_normalised_run_writes_ranked_rows(spark, small_dir, scratch):
@@ -48,3 +50,33 @@ def test_non_normalised_run_writes_ranked_rows(spark, small_dir, scratch):
     written = job.write(os.path.join(scratch, "plain"))
     assert list(written) == ["pr_non_norm"]
     assert spark.read.parquet(written["pr_non_norm"]).count() == job.ranked.count()
+
+
+def test_capped_rounds_equal_power_iteration(spark, small_dir):
+    for rounds in (1, 5):
+        job = RankingJob.from_dir(spark, small_dir, RankConfig(iterations=rounds))
+        power = pagerank(job.edges, iterations=rounds, method="power").ranks
+        want = {r["id"]: r["pagerank"] for r in power.collect()}
+        for r in job.metrics.table.collect():
+            assert abs(r["pagerank"] - want[r["id"]]) < 1e-15
+
+
+def test_saved_graph_gives_the_result_of_a_fresh_run(spark, small_dir):
+    changed = RankConfig(damping=0.85, aggregation="month", filter_out_degree=True)
+    fresh = RankingJob.from_dir(spark, small_dir, changed)
+    assert rows(reports.rerank_saved_graph(spark, small_dir)) == rows(fresh.clean_result)
+
+
+def test_closing_a_job_releases_its_tables(spark, small_dir):
+    spark.catalog.clearCache()
+    with RankingJob.from_dir(spark, small_dir) as job:
+        held = job.degrees
+        assert held.is_cached
+    assert not held.is_cached
+
+
+def test_age_balance_adds_up(spark, small_dir):
+    found = reports.age_balance_report(spark, small_dir).collect()
+    n = sum(r["articles"] for r in found)
+    assert n == reports.rank_and_normalise(spark, small_dir).count()
+    assert sum(r["top_raw"] for r in found) == sum(r["top_normalised"] for r in found) == -(-n // 100)

@@ -145,8 +145,8 @@ def test_time_normalise_window_from_busiest_quarter(spark):
         (5, 0.4, "2020-07-06"),
         (6, 0.9, "2020-10-05"),
     ]
-    df = spark.createDataFrame(rows, "id bigint, page_rank double, d string").select(
-        "id", "page_rank", F.to_date("d").alias("publication_date"), F.lit(1).alias("out_degree")
+    df = spark.createDataFrame(rows, "id bigint, pagerank double, d string").select(
+        "id", "pagerank", F.to_date("d").alias("publication_date"), F.lit(1).alias("out_degree")
     )
     assert max_period_size(df, "quarter") == 2
     assert max_period_size(df, "year") == 6

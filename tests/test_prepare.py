@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from citegraph.config import RankConfig
-from citegraph.functions.dates import filled_date, min_date, parse_cutoff, parse_filled_date
+from citegraph.functions.dates import date_form, filled_date, min_date, parse_cutoff, parse_filled_date
+from citegraph.functions.ids import numeric_id
 from citegraph.operators.prepare import prepare_graph
 from citegraph.operators.quality import citation_prune_reasons
 from citegraph.plans.ranking import RankingJob
@@ -75,7 +76,7 @@ def test_ranked_result_of_hand_graph(spark):
     expected = {1: (Fraction(19, 61), 3, 0), 2: (Fraction(14, 61), 2, 1), 3: (Fraction(12, 61), 1, 3), 4: (Fraction(8, 61), 0, 1), 8: (Fraction(8, 61), 0, 1)}
     assert set(metrics) == set(expected)
     for k, (pr, i, o) in expected.items():
-        assert metrics[k]["page_rank"] == pytest.approx(float(pr), abs=1e-12)
+        assert metrics[k]["pagerank"] == pytest.approx(float(pr), abs=1e-12)
         assert (metrics[k]["in_degree"], metrics[k]["out_degree"]) == (i, o)
     assert sorted(r["id"] for r in job.ranked.collect()) == [1, 2, 3, 4]
 
@@ -147,3 +148,8 @@ def test_filled_dates_are_seeded_and_strictly_parsed(spark):
     assert rows[3]["f"] == f"n.d.-{mm:02d}-{dd:02d}" and rows[3]["p"] is None
     assert rows[4]["p"] is None
     assert rows[5]["p"] is None
+
+
+def test_ids_and_dates_with_a_line_break_are_not_read(spark):
+    df = spark.createDataFrame([("pub.12\n", "2001\n"), ("pub.12", "2001")], "i string, d string")
+    assert [tuple(r) for r in df.select(numeric_id("i"), date_form("d")).collect()] == [(None, "other"), (12, "year")]

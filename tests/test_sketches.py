@@ -7,6 +7,8 @@ from collections import Counter
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from citegraph.operators import sketches as S
 from citegraph.plans import reports
 
@@ -64,3 +66,11 @@ def test_unknown_period_is_refused(spark, period):
     df = spark.createDataFrame([("2020-01-01",)], "d string").selectExpr("to_date(d) AS publication_date")
     with pytest.raises(ValueError):
         max_period_size(df, period)
+
+
+def test_heavy_hitters_has_no_cap_on_values(spark):
+    rows = spark.range(300 * 20).select(F.concat(F.lit("v"), F.col("id") % 300).alias("c"))
+    found = S.heavy_hitters(rows, "c", share=0.003)
+    assert found.count() == 300 and {r["n_rows"] for r in found.collect()} == {20}
+    with pytest.raises(ValueError):
+        S.heavy_hitters(rows, "c", share=1e-7)
