@@ -24,7 +24,7 @@ from citegraph.llm.storage import stored
 from citegraph.llm.texts import chunks
 
 #: Words whose ids a Python worker remembers, and words it tokenises at a time.
-REMEMBERED_WORDS, LEARNT_AT_ONCE = 200_000, 4096
+REMEMBERED_WORDS, LEARNT_AT_ONCE = 500_000, 4096
 #: Bytes of text tokenised at a time.
 CHUNK = 1_000_000
 
