@@ -9,6 +9,7 @@ is used gives each source its share at every moment of the mix.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -105,12 +106,14 @@ def mix_sources(
             "_finish", (F.col("_round") * F.col("source_size") + F.col("_played")) / F.col("target")
         )
     )
-    # A source's last round may end after time 1, when every target is met; nothing later can be taken
-    # before the budget is used, except by sources that one document alone pushes over.
+    # A source much larger than its target goes on long after time 1, when every target is met. Later times
+    # count by their logarithm, so that its documents spread over the slices of the queue too.
+    longest = targets.where("target > 0").agg(F.max(F.col("source_size") / F.col("target"))).first()[0] or 0.0
+    time = F.when(F.col("_finish") <= 1, F.col("_finish")).otherwise(F.log("_finish") + 1)
     queue = running_total(
-        turns.withColumn("_all", F.lit(0)).withColumn("_time", F.least("_finish", F.lit(2.0))),
+        turns.withColumn("_all", F.lit(0)).withColumn("_time", time),
         "_all", "_time", ["_finish", "source_no", "_round", "doc_id", "_row"], "size", "_total",
-        count=count * 2, span=2.0,
+        count=count * 2, span=1 + math.log(max(2.0, longest)),
     )
     budget = targets.agg(F.sum("target").alias("_budget"))
     taken = (
