@@ -178,7 +178,7 @@ def duplicate_publications(pubs: DataFrame, id_col: str = "id", date_col: str =
         F.countDistinct(F.col(date_col)).alias("n_dates"),
         F.min(updated_col).alias("first_updated_at"),
         F.max(updated_col).alias("last_updated_at"),
-        F.count_distinct(everything).alias("_versions"),
+        F.min(everything).eqNullSafe(F.max(everything)).alias("identical"),
     )
     return grouped.where(F.col("n_rows") > 1).select(
         id_col,
@@ -186,7 +186,7 @@ def duplicate_publications(pubs: DataFrame, id_col: str = "id", date_col: str =
         F.col("n_dates").cast("bigint"),
         "first_updated_at",
         "last_updated_at",
-        (F.col("_versions") == 1).alias("identical"),
+        "identical",
     )
 
 
