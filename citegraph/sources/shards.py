@@ -6,8 +6,8 @@ files in one scan (neither schema merging nor a forced schema works), so
 the loader
 
 1. lists the files under the location(s);
-2. reads every file's footer in a Spark job (files are spread over tasks,
-   only the schema text comes back) and groups the files by schema;
+2. has Spark read every file's footer, many at a time, and groups the files
+   by schema, so any storage that Spark reads will do;
 3. scans each group once and turns it into a common form — by default
    all text (lists joined with ``,``, structs as JSON, everything else
    cast), or through the caller's per-shard transform;
@@ -19,7 +19,8 @@ file fails the load; a location without files is an error.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,47 +28,33 @@ from pyspark.sql import DataFrame, SparkSession
 from citegraph.functions.encode import stringify_table
 from citegraph.sources.files import list_files, path_exists
 
-_MISSING = "\x00missing"
+#: Files whose footers are read at the same time.
+FOOTERS_AT_ONCE = 32
 
 
 class ShardError(RuntimeError):
     """Raised when shards cannot be loaded (no files, or a corrupt file)."""
 
 
-def _read_footers(batches: Iterable):
-    import pandas as pd
-    import pyarrow.fs as pafs
-    import pyarrow.parquet as pq
-
-    for batch in batches:
-        schemas = []
-        for path in batch["path"]:
-            try:
-                if path.startswith("file:"):
-                    fs, local = pafs.LocalFileSystem(), path[len("file:"):].lstrip("/")
-                    local = "/" + local
-                else:
-                    fs, local = pafs.FileSystem.from_uri(path)
-                with fs.open_input_file(local) as fh:
-                    schemas.append(pq.read_schema(fh).to_string(show_schema_metadata=False))
-            except FileNotFoundError:
-                schemas.append(_MISSING)
-            except Exception as exc:
-                raise ShardError(f"cannot read Parquet footer of {path}: {exc}") from exc
-        yield pd.DataFrame({"path": list(batch["path"]), "schema": schemas})
+def _schema_of(spark: SparkSession, path: str) -> str | None:
+    """The file's schema as text, null if the file is gone."""
+    try:
+        return spark.read.parquet(path).schema.json()
+    except Exception as exc:
+        if not path_exists(spark, path):
+            return None
+        raise ShardError(f"cannot read Parquet footer of {path}: {exc}") from exc
 
 
 def group_by_schema(spark: SparkSession, files: list[str]) -> dict[str, list[str]]:
     """Map each distinct file schema to its files; vanished files are dropped."""
-    listing = spark.createDataFrame([(f,) for f in files], "path string")
-    parts = max(1, min(len(files), spark.sparkContext.defaultParallelism * 4))
-    footers = listing.repartition(parts).mapInPandas(_read_footers, "path string, schema string")
+    with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:
+        schemas = list(pool.map(lambda path: _schema_of(spark, path), files))
     groups: dict[str, list[str]] = {}
-    for row in footers.collect():
-        if row["schema"] == _MISSING:
-            continue
-        groups.setdefault(row["schema"], []).append(row["path"])
-    return {k: sorted(v) for k, v in groups.items()}
+    for path, schema in zip(files, schemas):
+        if schema is not None:
+            groups.setdefault(schema, []).append(path)
+    return groups
 
 
 def load_shards(
