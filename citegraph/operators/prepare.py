@@ -148,10 +148,14 @@ def prune_edges(cits: DataFrame, info: DataFrame, columns: Columns = Columns())
     and an expansion by the number of copies on each side — all inside
     whole-stage code generation.
     """
+    return match_copies(cits, date_copies(info, columns.pub_id), columns)
+
+
+def match_copies(cits: DataFrame, copies: DataFrame, columns: Columns = Columns()) -> DataFrame:
+    """:func:`prune_edges` with article dates that :func:`date_copies` has already compacted."""
     c = cits.select(columns.citing, columns.cited).where(
         F.col(columns.citing).isNotNull() & F.col(columns.cited).isNotNull()
     )
-    copies = date_copies(info, columns.pub_id)
     a = copies.select(F.col(columns.pub_id).alias(columns.citing), F.col(MIN_DATE).alias("_a_d"), F.col("n").alias("_a_n"))
     b = copies.select(F.col(columns.pub_id).alias(columns.cited), F.col(MIN_DATE).alias("_b_d"), F.col("n").alias("_b_n"))
     matched = c.join(a, columns.citing).join(b, columns.cited).where(F.col("_b_d") < F.col("_a_d"))

@@ -33,8 +33,9 @@ from pyspark.sql.types import StructType
 
 from citegraph.config import Columns
 from citegraph.functions.ids import numeric_id_strict
-from citegraph.operators.prepare import prune_edges
+from citegraph.operators.prepare import date_copies, match_copies
 from citegraph.operators.quality import row_issues
+from citegraph.session import cut_lineage
 from citegraph.sources.files import list_files
 
 
@@ -54,7 +55,7 @@ class StreamSource:
             return cls(folder, name)
         return cls(path, None)
 
-    def read(self, spark: SparkSession, schema: StructType, files_per_batch: int = 1) -> DataFrame:
+    def read(self, spark: SparkSession, schema: StructType, files_per_batch: int = 1000) -> DataFrame:
         reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
         if self.pattern:
             reader = reader.option("pathGlobFilter", self.pattern)
@@ -70,9 +71,10 @@ def stream_edges(citations: DataFrame, articles: DataFrame, columns: Columns = C
     """Edge rows ``source, target`` for a (streaming) citation table.
 
     Each citation row is joined with the static, compacted article dates
-    exactly as in batch preparation; a non-integer id fails the stream.
+    exactly as in batch preparation; a non-integer id fails the stream. The
+    articles are read and compacted once, when the stream starts.
     """
-    edges = prune_edges(citations, articles, columns)
+    edges = match_copies(citations, cut_lineage(date_copies(articles, columns.pub_id)), columns)
     return edges.select(
         numeric_id_strict(F.col(columns.citing), columns.citing).alias("source"),
         numeric_id_strict(F.col(columns.cited), columns.cited).alias("target"),
