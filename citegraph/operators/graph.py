@@ -76,9 +76,10 @@ def _repair_potential(pairs: DataFrame, hint: DataFrame, rounds: int) -> bool:
         "id", (F.coalesce(F.col("level"), F.lit(0)) * F.lit(1 << _BUMP_BITS)).alias("phi")
     )
     potential = cut_lineage(potential)
+    unsure = pairs
     for _ in range(rounds + 1):
         bumps = cut_lineage(
-            _violations(pairs, potential).groupBy("source").agg((F.max("phi_t") + 1).alias("bump"))
+            _violations(unsure, potential).groupBy("source").agg((F.max("phi_t") + 1).alias("bump"))
         )
         if bumps.isEmpty():
             return True
@@ -87,6 +88,8 @@ def _repair_potential(pairs: DataFrame, hint: DataFrame, rounds: int) -> bool:
                 "id", F.greatest(F.col("phi"), F.coalesce(F.col("bump"), F.col("phi"))).alias("phi")
             )
         )
+        # Only edges to a raised vertex can be out of order now.
+        unsure = pairs.join(bumps.select(F.col("source").alias("target")), "target", "left_semi")
     return False
 
 
@@ -98,7 +101,10 @@ def cycle_core(edges: DataFrame) -> DataFrame:
     whose target cites nothing. Empty exactly when the graph is acyclic;
     self-loops always remain.
     """
-    core = cut_lineage(distinct_edges(edges))
+    return _trimmed(cut_lineage(distinct_edges(edges)))
+
+
+def _trimmed(core: DataFrame) -> DataFrame:
     size = core.count()
     while size:
         sources = core.select(F.col("source").alias("v")).distinct()
@@ -114,21 +120,27 @@ def cycle_core(edges: DataFrame) -> DataFrame:
     return cut_lineage(core.select("source", "target", F.col("n").cast("bigint").alias("n")))
 
 
-def is_dag(edges: DataFrame, hint: DataFrame | None = None, repair_rounds: int = 16) -> bool:
-    """True when the graph has no directed cycle (a self-loop is a cycle).
+def edges_on_cycles(edges: DataFrame, hint: DataFrame | None = None, repair_rounds: int = 16) -> DataFrame:
+    """The rows of :func:`cycle_core`, mostly without trimming when there are none.
 
     With ``hint`` — a candidate level per id such as the publication date —
     acyclicity is usually proven in one pass: levels that strictly decrease
     along every edge are a topological order. The proof is checked on every
     edge, so inconsistent dates cannot fake it; if it cannot be completed,
-    the exact trimming of :func:`cycle_core` decides.
+    exact trimming decides.
     """
-    pairs = cut_lineage(distinct_edges(edges).select("source", "target"))
-    if pairs.isEmpty():
-        return True
-    if hint is not None and _repair_potential(pairs, hint, repair_rounds):
-        return True
-    return cycle_core(pairs).isEmpty()
+    pairs = cut_lineage(distinct_edges(edges))
+    if pairs.isEmpty() or (hint is not None and _repair_potential(pairs, hint, repair_rounds)):
+        return pairs.limit(0)
+    return _trimmed(pairs)
+
+
+def is_dag(edges: DataFrame, hint: DataFrame | None = None, repair_rounds: int = 16) -> bool:
+    """True when the graph has no directed cycle (a self-loop is a cycle).
+
+    ``hint`` saves work, see :func:`edges_on_cycles`.
+    """
+    return edges_on_cycles(edges, hint, repair_rounds).isEmpty()
 
 
 def require_dag(edges: DataFrame, hint: DataFrame | None = None) -> None:

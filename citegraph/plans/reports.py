@@ -176,9 +176,7 @@ def is_dag(spark: SparkSession, data_dir: str) -> DataFrame:
 def cycle_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct edges left after trimming everything that cannot lie on a cycle."""
     job = _job(spark, data_dir)
-    if G.is_dag(job.edges, job.hint):
-        return spark.createDataFrame([], "source bigint, target bigint, n bigint")
-    return G.cycle_core(job.edges)
+    return G.edges_on_cycles(job.edges, job.hint)
 
 
 def citation_depth(spark: SparkSession, data_dir: str) -> DataFrame:

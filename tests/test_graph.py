@@ -162,3 +162,13 @@ def test_vertex_degrees_count_repeats(spark):
     got = {r["id"]: (r["in_degree"], r["out_degree"]) for r in G.vertex_degrees(e).collect()}
     assert got == {1: (3, 0), 2: (1, 1), 3: (0, 3)}
     assert sorted(r["id"] for r in G.graph_vertices(e).collect()) == [1, 2, 3]
+
+
+def test_wrong_levels_neither_hide_nor_invent_cycles(spark):
+    """Levels made up for the test: all equal, so that every edge of the chain has to be repaired."""
+    chain = [(i, i + 1) for i in range(6)] + [(0, 1)]
+    hint = spark.createDataFrame([(i, 5) for i in range(7)], "id long, level long")
+    edges = spark.createDataFrame(chain, "source long, target long")
+    assert G.edges_on_cycles(edges, hint).count() == 0
+    looped = spark.createDataFrame([*chain, (3, 2), (3, 2)], "source long, target long")
+    assert sorted(map(tuple, G.edges_on_cycles(looped, hint).collect())) == [(2, 3, 1), (3, 2, 2)]
