@@ -70,3 +70,28 @@ def chronological_positions(
 ) -> DataFrame:
     """Positions from 0 in ``(date, id)`` order, the order of age normalisation."""
     return global_positions(df, [date_col, id_col], name=name)
+
+
+def mean_ranks(df: DataFrame, col: str, name: str) -> DataFrame:
+    """``df`` with ``name``: the rank of ``col`` from 1, where equal values share the mean of their ranks.
+
+    Only distinct values are put in order, each with its number of rows.
+    """
+    values = global_positions(df.groupBy(col).agg(F.count(F.lit(1)).alias("_n")), [col], name="_place")
+    block = F.floor(F.col("_place") / 65_536)
+    values = cut_lineage(values.withColumn("_block", block))
+    sums = values.groupBy("_block").agg(F.sum("_n").alias("_sum"))
+    before = lambda w: w.rowsBetween(Window.unboundedPreceding, -1)
+    starts = sums.select("_block", F.coalesce(F.sum("_sum").over(before(Window.orderBy("_block"))), F.lit(0)).alias("_start"))
+    inside = F.coalesce(F.sum("_n").over(before(Window.partitionBy("_block").orderBy("_place"))), F.lit(0))
+    ranked = values.withColumn("_before", inside).join(starts, "_block").select(
+        col, (F.col("_start") + F.col("_before") + (F.col("_n") + 1) / 2).alias(name)
+    )
+    return df.join(ranked, col)
+
+
+def rank_correlation(df: DataFrame, a: str, b: str) -> float | None:
+    """Linear correlation of the mean ranks of two columns; ``None`` if either is the same in all rows."""
+    ranked = mean_ranks(mean_ranks(df.select(a, b), a, "_ra"), b, "_rb")
+    spread = F.stddev_pop("_ra") * F.stddev_pop("_rb")
+    return ranked.agg(F.try_divide(F.covar_pop("_ra", "_rb"), spread)).first()[0]

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from citegraph.config import RankConfig
 from citegraph.functions.dates import filled_date, min_date, parse_filled_date, period_key
+from citegraph.operators import cocitation
 from citegraph.operators import graph as G
 from citegraph.operators import quality as Q
 from citegraph.operators import sketches as S
@@ -25,7 +26,7 @@ from citegraph.operators import normalise as N
 from citegraph.operators.normalise import add_period, rolling_stats
 from citegraph.operators.pagerank import pagerank as run_pagerank
 from citegraph.operators.pagerank import teleport_shares
-from citegraph.operators.positions import chronological_positions, global_positions
+from citegraph.operators.positions import chronological_positions, global_positions, rank_correlation
 from citegraph.operators.prepare import (
     MIN_DATE,
     compact_dates,
@@ -489,3 +490,26 @@ def rerank_saved_graph(spark: SparkSession, data_dir: str) -> DataFrame:
         job.save()
     changed = config.with_(damping=0.85, aggregation="month", filter_out_degree=True)
     return RankingJob.from_saved(spark, changed).clean_result
+
+
+def related_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten articles most strongly tied to each cited article by being cited together."""
+    return cocitation.related(_job(spark, data_dir).edges)
+
+
+def disruption_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether later work cites an article instead of its references or together with them."""
+    return cocitation.disruption(_job(spark, data_dir).edges)
+
+
+def ranking_backtest(spark: SparkSession, data_dir: str, cutoff: str = "2015-01-01") -> DataFrame:
+    """How well scores as of ``cutoff`` foretell the citations that articles received afterwards.
+
+    One row per score with the rank correlation between both, null if either is the same everywhere.
+    """
+    early = _job(spark, data_dir, DEFAULT.with_(date_cutoff=cutoff)).clean_result
+    now = _job(spark, data_dir).degrees.select("id", F.col("in_degree").alias("_now"))
+    scores = ["in_degree", "pagerank", "rescaled_pr"]
+    seen = cut_lineage(early.join(now, "id").select(*scores, (F.col("_now") - F.col("in_degree")).alias("later")))
+    rows = [(score, seen.count(), rank_correlation(seen, score, "later")) for score in scores]
+    return spark.createDataFrame(rows, "score string, articles bigint, rank_correlation double")
