@@ -82,6 +82,29 @@ def _best(pdf_queries: pd.DataFrame, pdf_rows: pd.DataFrame, k: int) -> pd.DataF
     )
 
 
+def _search(queries: DataFrame, rows: DataFrame, tables: int, probed: float, seed: int, k: int) -> DataFrame:
+    """``query, key, score``: at least the ``k`` nearest of all ``rows`` in the buckets that each query visits."""
+    probes = stored(_hashed(queries, tables, probed, seed).withColumn("bucket", F.explode("buckets")).drop("buckets", "band"), "probes")
+    rows = rows.where(F.col("table") < tables)
+    where = ["size", "table", "bucket"]
+    row_blocks = rows.groupBy(*where, "band").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("row_blocks"))
+    query_blocks = probes.groupBy(*where).agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("query_blocks"))
+    grid = row_blocks.join(query_blocks, where)
+    block = lambda count: F.pmod(F.xxhash64("key"), F.col(count)).cast("int")
+    every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+    left = probes.join(grid, where).withColumn("qb", block("query_blocks")).withColumn("rb", every("row_blocks"))
+    right = rows.join(grid, [*where, "band"]).withColumn("rb", block("row_blocks")).withColumn("qb", every("query_blocks"))
+    call = [*where, "band", "qb", "rb"]
+    shown = [*call, "key", "vector"]
+    left, right = (side.select(*shown).toDF(*shown) for side in (left, right))  # columns of their own for each side
+    return (
+        left.groupBy(*call)
+        .cogroup(right.groupBy(*call))
+        .applyInPandas(lambda q, r: _best(q, r, k), "query long, key long, score double")
+        .distinct()
+    )
+
+
 def nearest_neighbours(
     table: DataFrame,
     is_query: Column,
@@ -115,27 +138,17 @@ def nearest_neighbours(
     queries = distinct.join(asked.select("key").distinct(), "key", "left_semi")
 
     rows = stored(_hashed(distinct, tables, None, seed).withColumn("bucket", F.col("buckets")[0]).drop("buckets"), "buckets")
-    probes = stored(_hashed(queries, tables, probed, seed).withColumn("bucket", F.explode("buckets")).drop("buckets", "band"), "probes")
-    where = ["size", "table", "bucket"]
-    row_blocks = rows.groupBy(*where, "band").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("row_blocks"))
-    query_blocks = probes.groupBy(*where).agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("query_blocks"))
-    grid = row_blocks.join(query_blocks, where)
-    block = lambda count: F.pmod(F.xxhash64("key"), F.col(count)).cast("int")
-    every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
-    left = probes.join(grid, where).withColumn("qb", block("query_blocks")).withColumn("rb", every("row_blocks"))
-    right = rows.join(grid, [*where, "band"]).withColumn("rb", block("row_blocks")).withColumn("qb", every("query_blocks"))
-    call = [*where, "band", "qb", "rb"]
-    shown = [*call, "key", "vector"]
-    left, right = (side.select(*shown).toDF(*shown) for side in (left, right))  # columns of their own for each side
-    found = (
-        left.groupBy(*call)
-        .cogroup(right.groupBy(*call))
-        .applyInPandas(lambda q, r: _best(q, r, k + 1), "query long, key long, score double")
-    )
+    found = stored(_search(queries, rows, tables, probed, seed, k + 1), "found")
+    # A query that met too few vectors, as in a small table, is compared with all of them.
+    enough = found.groupBy("query").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > k)
+    short = stored(queries.join(enough, F.col("key") == F.col("query"), "left_anti"), "short-queries")
+    if not short.isEmpty():
+        again = _search(short, rows, 1, 1.0, seed, k + 1)
+        found = found.join(enough, "query", "left_semi").unionByName(again)
     # Nearest distinct vectors first, then their ids.
     best = Window.partitionBy("query").orderBy(F.desc("score"), "first_id", "key")
     firsts = members.groupBy("key").agg(F.min("id").alias("first_id"))
-    near = found.distinct().join(firsts, "key").withColumn("n", F.row_number().over(best)).where(F.col("n") <= k + 1)
+    near = found.join(firsts, "key").withColumn("n", F.row_number().over(best)).where(F.col("n") <= k + 1)
     ranked = (
         asked.withColumnsRenamed({"id": "query_id", "key": "query"})
         .join(near.select("query", "key", "score"), "query")

@@ -45,7 +45,8 @@ def test_nearest_neighbours(spark, rows):
     assert set(got) == set(ids[ids % 20 == 0])
     assert hits / (20 * len(got)) >= 0.9
     few = nearest_neighbours(spark.createDataFrame(rows[:5], SHAPE), F.col("id") == 0)
-    assert few.count() <= 4 and nearest_neighbours(spark.createDataFrame([], SHAPE), F.col("id") == 0).count() == 0
+    assert few.count() == 4
+    assert nearest_neighbours(spark.createDataFrame([], SHAPE), F.col("id") == 0).count() == 0
 
 
 def test_near_duplicates(spark, rows):
