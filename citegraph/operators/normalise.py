@@ -179,15 +179,11 @@ def rolling_stats(
         ((F.col("role") == "A") & (F.col("p") - h <= n - w) & (F.col("p") - h >= 0))
         | ((F.col("role") == "B") & (F.col("p") + (w - 1) - h >= w - 1) & (F.col("p") + (w - 1) - h <= n - 1))
     )
-    selfs = positioned.select(
-        pos.alias("p"), F.lit("R").alias("role"), row.alias("_row"), *[F.lit(None).cast("double").alias(c) for c in _STATS]
-    )
-    routed = routed.select("p", "role", F.lit(None).cast(selfs.schema["_row"].dataType).alias("_row"), *_STATS)
-    gathered = selfs.unionByName(routed).groupBy("p").agg(
-        F.max(F.when(F.col("role") == "R", F.col("_row"))).alias("_row"),
+    ends = routed.groupBy("p").agg(
         *[F.max(F.when(F.col("role") == "A", F.col(c))).alias(f"A{c}") for c in _STATS],
         *[F.max(F.when(F.col("role") == "B", F.col(c))).alias(f"B{c}") for c in _STATS],
     )
+    gathered = positioned.select(pos.alias("p"), row.alias("_row")).join(ends, "p", "left")
 
     a = F.col("p") - h
     e = a + (w - 1)
@@ -201,8 +197,7 @@ def rolling_stats(
         n_blocks = int(math.ceil(n / block)) if n else 0
         ranges = gathered.where(F.col("t") - F.col("s") >= 2).select("s", "t").distinct()
         middle = _middle_stats(blocks, ranges, n_blocks)
-        # At most two (s, t) pairs per block: bounded by n / block_rows rows.
-        gathered = gathered.join(F.broadcast(middle), ["s", "t"], "left")
+        gathered = gathered.join(middle, ["s", "t"], "left")
     else:
         gathered = gathered.select("*", *[F.lit(None).cast("double").alias(f"M{c}") for c in _STATS])
 
@@ -298,7 +293,8 @@ def time_normalise(
         return Normalised(empty, 0)
     positioned = chronological_positions(keyed, date_col, id_col, name="_position")
     stats = rolling_stats(positioned, field, w, position_col="_position", block_rows=block_rows)
-    z = rolling_zscore(stats, field)
+    # The bounds of the scale and the final sort read the scores again.
+    z = cut_lineage(rolling_zscore(stats, field))
     scaled = zero_one_scale(z)
     table = scaled.orderBy("_position").select(
         *columns, "rescaled_pr", "rescaled_mean_pr", "rescaled_std_pr", "nn_rescaled_pr"

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
+from citegraph import cli
 from citegraph.config import RankConfig
 from citegraph.operators.pagerank import pagerank
 from citegraph.plans import reports
@@ -80,3 +82,43 @@ def test_age_balance_adds_up(spark, small_dir):
     n = sum(r["articles"] for r in found)
     assert n == reports.rank_and_normalise(spark, small_dir).count()
     assert sum(r["top_raw"] for r in found) == sum(r["top_normalised"] for r in found) == -(-n // 100)
+
+
+def test_rank_shift_orders_rows_by_both_scores(spark, small_dir):
+    result = reports.rank_and_normalise(spark, small_dir).collect()
+    found = reports.rescaled_rank_shift(spark, small_dir).collect()
+    assert sorted(r["raw_rank"] for r in found) == sorted(r["rescaled_rank"] for r in found) == list(range(1, len(result) + 1))
+    assert all(r["shift"] == r["raw_rank"] - r["rescaled_rank"] for r in found)
+    scores = {}
+    for r in result:
+        scores.setdefault((r["id"], r["publication_date"]), []).append((r["pagerank"], r["rescaled_pr"]))
+    found = [r for r in found if len(scores[r["id"], r["publication_date"]]) == 1]  # copies of a record differ in score
+    for at, rank in enumerate(("raw_rank", "rescaled_rank")):
+        inorder = [scores[r["id"], r["publication_date"]][0][at] for r in sorted(found, key=lambda r: r[rank])]
+        assert all(a >= b - 1e-9 for a, b in zip(inorder, inorder[1:]))
+
+
+def test_summary_of_a_hand_made_graph(spark, scratch):
+    pubs = [("pub.1", "2000"), ("pub.2", "2001"), ("pub.3", "2002"), ("pub.4", "2003-05"), ("pub.5", "n.d.")]
+    pubs = [(*p, "article") for p in pubs] + [("pub.6", "2004", "preprint")]
+    # A repeated row, an undated and a later cited article, a citing preprint and a null; five rows remain.
+    cites = [(2, 1), (2, 1), (3, 1), (3, 2), (4, 3), (4, 5), (1, 4), (6, 1)]
+    cites = [(f"pub.{a}", f"pub.{b}") for a, b in cites] + [("pub.2", None)]
+    spark.createDataFrame(pubs, "id string, publication_date string, publication_type string").write.parquet(f"{scratch}/publications.parquet")
+    spark.createDataFrame(cites, "pub_id string, cited_id string").write.parquet(f"{scratch}/citations.parquet")
+    assert reports.graph_summary(spark, scratch).first().asDict() == {
+        "raw_publications": 6, "raw_citations": 9, "articles": 5, "edges": 5, "distinct_edges": 4, "vertices": 4,
+        "zero_out": 1, "zero_in": 1, "ranked_rows": 4, "window_size": 1, "result_rows": 0,
+    }
+
+
+def test_smoke_run_and_command_line_equal_the_job_on_single_files(spark, small_dir, scratch):
+    want = rows(reports.rank_and_normalise(spark, small_dir))
+    assert rows(reports.rank_test_mode(spark, small_dir)) == want
+    inputs = ["--publications", f"{small_dir}/publications.parquet", "--citations", f"{small_dir}/citations.parquet"]
+    args = cli.parser().parse_args([*inputs, "--output-base", scratch])
+    written = cli.run(spark, args)
+    assert rows(spark.read.parquet(written["pr_norm_clean"])) == want
+    args.resume_edges = "edges"
+    with pytest.raises(ValueError, match="together"):
+        cli.run(spark, args)
