@@ -128,7 +128,7 @@ def tokenised_pieces(
                     for piece, start in enumerate(range(0, len(ids), max_tokens)):
                         own = ids[start : start + max_tokens]
                         row = (doc_id, piece, start, len(own), zlib.crc32(own.tobytes()))
-                        rows.append((*row, own.astype(np.int64)) if with_ids else row)
+                        rows.append((*row, own.view("<i4")) if with_ids else row)
                 names = ["doc_id", "piece", "start", "length", "ids_crc32", "ids"]
                 frame = pd.DataFrame(rows, columns=names[: 5 + with_ids])
                 yield frame.astype({"doc_id": part["doc_id"].dtype})
@@ -136,7 +136,7 @@ def tokenised_pieces(
     kind = docs.schema[id_col].dataType.simpleString()
     picked = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("binary").alias("data"))
     shape = f"doc_id {kind}, piece int, start long, length long, ids_crc32 long"
-    return picked.mapInPandas(run, shape + ", ids array<long>" * with_ids)
+    return picked.mapInPandas(run, shape + ", ids array<int>" * with_ids)
 
 
 def full_patterns(size: int, grid: int = 64) -> np.ndarray:
