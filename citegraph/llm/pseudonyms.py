@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # What is replaced. Each pattern starts and ends where no letter or digit goes on.
-EMAIL = r"[A-Za-z0-9._%+-]++@(?:[A-Za-z0-9-]++\.)++[A-Za-z]{2,}+"
+# A domain name has at most 127 labels; the last dot may belong to the sentence.
+EMAIL = r"[A-Za-z0-9._%+-]++@(?:[A-Za-z0-9-]++\.){1,127}[A-Za-z]{2,}+"
 ACCESS_KEY = r"AKIA[0-9A-Z]{16}"
 ASSIGNED_SECRET = r"(?:password|passwd|token|secret|api_key)\s?[=:]\s?[\"']?[A-Za-z0-9]{8,}+"
 IPV4 = r"(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)"
