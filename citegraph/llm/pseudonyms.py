@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 # A domain name has at most 127 labels; the last dot may belong to the sentence.
 EMAIL = r"[A-Za-z0-9._%+-]++@(?:[A-Za-z0-9-]++\.){1,127}[A-Za-z]{2,}+"
 ACCESS_KEY = r"AKIA[0-9A-Z]{16}"
-ASSIGNED_SECRET = r"(?:password|passwd|token|secret|api_key)\s?[=:]\s?[\"']?[A-Za-z0-9]{8,}+"
+ASSIGNED_SECRET = r"(?i:password|passwd|token|secret|api_key)\s?[=:]\s?[\"']?[A-Za-z0-9]{8,}+"
 IPV4 = r"(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)"
 DATE = r"\d{4}-\d\d-\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4}"
 SOCIAL_SECURITY = r"\d{3}-\d\d-\d{4}"
@@ -156,8 +156,7 @@ def pseudonymise(
     joined = F.array_join(
         F.transform(F.col("_between"), lambda part, i: F.concat(part, F.coalesce(F.get(F.col("_new"), i), F.lit("")))), ""
     )
-    may_match = text.rlike("[0-9@]")
-    out = docs.withColumn("_found", F.when(may_match, found))
+    out = docs.withColumn("_found", found)
     touched = F.size("_found") > 0
     out = out.withColumn("_new", F.when(touched, F.transform("_found", lambda m: F.coalesce(pseudonym(m, key, reveal), m))))
     out = out.withColumn("_between", F.when(touched, between)).withColumn(text_col, F.when(touched, joined).otherwise(text))
