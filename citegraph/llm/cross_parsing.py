@@ -9,7 +9,7 @@ substrings, so following its transitions finds the phrases in one pass.
 from __future__ import annotations
 
 import math
-from collections import Counter
+import random
 from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
@@ -23,47 +23,51 @@ from citegraph.llm.running_totals import unit_hash
 from citegraph.llm.texts import chunks
 
 UNKNOWN = "und"
-#: Letters with a symbol of their own; symbol 0 is a gap between words, the last one any other letter.
-OWN_SYMBOLS = 46
-SYMBOLS = OWN_SYMBOLS + 2
 #: A text is parsed in runs of this many symbols side by side; a phrase ends where its run ends.
 RUN = 2048
 
 
 class Model(NamedTuple):
-    """``steps[state + symbol]`` is twice the next state, plus 1 where a new phrase begins."""
+    """Automata of all languages in one sparse table, so that every letter met in training has a symbol.
+
+    A state is a place in ``steps``. Its step by a symbol lies that many places
+    on and holds the state it starts from, shifted by 32 bits, and the next one.
+    ``begun[language, symbol]`` is the state after a new phrase's first symbol.
+    """
 
     languages: list[str]
     alphabet: list[str]
     steps: np.ndarray
+    begun: np.ndarray
     roots: np.ndarray
     scale: np.ndarray
 
 
 @lru_cache(maxsize=2)
-def _codes(alphabet: tuple[str, ...]) -> np.ndarray:
-    """Symbol of every code point; letters count in any script and case is ignored before."""
-    codes = np.fromiter((chr(i).isalpha() for i in range(0x110000)), np.uint8, 0x110000)
-    codes *= SYMBOLS - 1
+def symbol_codes(alphabet: tuple[str, ...]) -> np.ndarray:
+    """Symbol of every code point: 0 for a gap between words, the last one for letters not in ``alphabet``.
+
+    Letters count in any script and case is ignored before.
+    """
+    codes = np.fromiter((chr(i).isalpha() for i in range(0x110000)), np.int32, 0x110000)
+    codes *= len(alphabet) + 1
     for symbol, letter in enumerate(alphabet, 1):
         codes[ord(letter)] = symbol
     return codes
 
 
-def symbols(text: str, alphabet: tuple[str, ...]) -> np.ndarray:
+def symbols(text: str, codes: np.ndarray) -> np.ndarray:
     """The text as symbols, with one gap between words; empty if it has no letter."""
     points = np.frombuffer(text.lower().encode("utf-32-le", "replace"), np.uint32)
-    found = _codes(alphabet)[points]
+    found = codes[points]
     keep = found > 0
     keep[1:] |= found[:-1] > 0
     found = found[keep]
     return found if found.any() else found[:0]
 
 
-def suffix_automaton(sample: np.ndarray) -> np.ndarray:
-    """Transitions ``[state, symbol]`` of the automaton of all substrings; state 0 is the start, -1 none."""
-    size = 2 * len(sample) + 2
-    moves = np.full((size, SYMBOLS), -1, np.int32)
+def suffix_automaton(sample: np.ndarray) -> list[dict[int, int]]:
+    """Each state's transitions in the automaton of all substrings; state 0 is the start."""
     rows: list[dict[int, int]] = [{}]
     link, length, last = [-1], [0], 0
     for c in sample.tolist():
@@ -88,32 +92,61 @@ def suffix_automaton(sample: np.ndarray) -> np.ndarray:
                     at = link[at]
                 link[to] = link[new] = copy
         last = new
-    for state, row in enumerate(rows):
+    return rows
+
+
+def laid_out(rows: list[dict[int, int]], width: int, start: int) -> tuple[list[int], np.ndarray]:
+    """The place of every state, from ``start`` on, and the table of their steps; see ``Model``.
+
+    States with many transitions choose first. Each draws places until its
+    steps fall on free ones, or takes a new stretch at the end.
+    """
+    size = 4 * sum(map(len, rows)) + 1
+    free, drawn, used = bytearray(b"\1") * (size + width), random.Random(0), set()
+    places = [0] * len(rows)
+    for state in sorted(range(len(rows)), key=lambda i: -len(rows[i])):
+        for _ in range(1000):
+            at = int(drawn.random() * size)
+            if at not in used and all(free[at + c] for c in rows[state]):
+                break
+        else:
+            at = len(free)
+            free.extend(b"\1" * width)
+        used.add(at)
+        places[state] = at
+        for c in rows[state]:
+            free[at + c] = 0
+    places = [at + start for at in places]
+    steps = np.full(len(free) + width, -1, np.int64)
+    for at, row in zip(places, rows):
         for c, to in row.items():
-            moves[state, c] = to
-    return moves[: len(rows)]
+            steps[at - start + c] = at << 32 | places[to]
+    return places, steps
 
 
 def train(samples: dict[str, list[str]], letters: int) -> Model:
     """Build the automata from ``letters`` symbols of each language's texts at most."""
-    counts = Counter(c for texts in samples.values() for t in texts for c in t.lower() if c.isalpha())
-    alphabet = tuple(c for c, _ in sorted(counts.items(), key=lambda x: (-x[1], x[0]))[:OWN_SYMBOLS])
-    steps, roots, scale, start, languages = [], [], [], 0, []
+    alphabet = tuple(sorted({c for texts in samples.values() for t in texts for c in t.lower() if c.isalpha()}))
+    codes, width = symbol_codes(alphabet), len(alphabet) + 2
+    steps, begun, roots, scale, start, languages = [], [], [], [], 0, []
     for language in sorted(samples):
-        found = [symbols(t, alphabet) for t in samples[language]]
-        sample = np.concatenate([np.zeros(0, np.uint8), *found])[:letters]
+        found = [symbols(t, codes) for t in samples[language]]
+        sample = np.concatenate([np.zeros(0, np.int32), *found])[:letters]
         if not sample.any():
             continue
-        moves = suffix_automaton(sample)
-        again = np.maximum(moves[0], 0)  # the phrase that begins with a symbol
-        table = np.where(moves >= 0, 2 * (moves * SYMBOLS + start), 2 * (again * SYMBOLS + start) + 1)
-        steps.append(table.astype(np.int32).ravel())
-        roots.append(start)
+        rows = [*suffix_automaton(sample), {}]  # the last state ends phrases: a letter not in the sample is one alone
+        places, table = laid_out(rows, width, start)
+        first = np.full(width, places[-1], np.int64)
+        for c, to in rows[0].items():
+            first[c] = places[to]
+        steps.append(table)
+        begun.append(first)
+        roots.append(places[0])
         scale.append(math.log2(len(sample) + 1))
         languages.append(language)
         start += table.size
-    flat = np.concatenate(steps) if steps else np.zeros(0, np.int32)
-    return Model(languages, list(alphabet), flat, np.array(roots, np.int32), np.array(scale))
+    flat = np.concatenate(steps) if steps else np.zeros(0, np.int64)
+    return Model(languages, list(alphabet), flat, np.array(begun), np.array(roots, np.int64), np.array(scale))
 
 
 def phrases(model: Model, texts: list[np.ndarray]) -> np.ndarray:
@@ -131,9 +164,11 @@ def phrases(model: Model, texts: list[np.ndarray]) -> np.ndarray:
     met = np.ones((len(model.languages), len(runs)), np.int32)
     alive = np.searchsorted(-sizes, -np.arange(sizes[0]), side="left")
     for at, n in enumerate(alive):
-        step = model.steps.take(state[:, :n] + grid[at, :n])
-        met[:, :n] += step & 1
-        state[:, :n] = step >> 1
+        now, old = grid[at, :n], state[:, :n]
+        step = model.steps.take(old + now)
+        new = step >> 32 != old
+        met[:, :n] += new
+        state[:, :n] = np.where(new, model.begun.take(now, axis=1), step & 0xFFFFFFFF)
     of = np.array([i for i, _ in runs])
     for language in range(len(counts)):
         counts[language] = np.bincount(of, met[language], len(texts))
@@ -189,10 +224,10 @@ def identify_languages(
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         model = shared.value
-        alphabet = tuple(model.alphabet)
+        codes = symbol_codes(tuple(model.alphabet))
         for batch in batches:
             for part in chunks(batch, text_col):
-                texts = [symbols(t or "", alphabet) for t in part[text_col]]
+                texts = [symbols(t or "", codes) for t in part[text_col]]
                 rates = phrases(model, texts) * model.scale[:, None]
                 known = np.array([len(t) > 0 for t in texts]) & bool(model.languages)
                 names, scores = np.full(len(part), UNKNOWN, object), np.zeros(len(part))
