@@ -23,9 +23,12 @@ from citegraph.llm.storage import stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without any text in a known language: null texts and texts without letters."""
+    """Drop documents without any text in a known language: null texts and texts without letters.
+
+    If no document has a label, no language can be told, and all texts with letters stay.
+    """
     found = identify_languages(docs)
-    return found.where(F.col("lang_pred") != UNKNOWN).select(*docs.columns)
+    return found.where((F.col("lang_pred") != UNKNOWN) | F.col("text").rlike(r"\p{L}")).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
