@@ -7,9 +7,12 @@ whole table with the settings of production runs, and returns its result.
 from __future__ import annotations
 
 import os
+import zlib
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from citegraph.llm.cotraining import score_quality
 from citegraph.llm.cross_parsing import identify_languages
@@ -31,6 +34,12 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+@F.pandas_udf(LongType())
+def _ids_crc32(ids: pd.Series) -> pd.Series:
+    """Checksum of each list of token ids as little-endian 32-bit numbers."""
+    return ids.map(lambda x: zlib.crc32(x.astype("<u4").tobytes())).astype("int64")
+
+
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest neighbours, by inner product, of every embedding whose id is divisible by 20."""
     return nearest_neighbours(_table(spark, data_dir, "embeddings"), F.col("id") % 20 == 0)
@@ -75,7 +84,8 @@ def pack_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     The environment variable ``TOKENIZER_DIR`` names the tokenizers' folder.
     """
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return pack_documents(_table(spark, data_dir, "documents"), path)
+    packed = pack_documents(_table(spark, data_dir, "documents"), path, with_ids=True)
+    return packed.withColumn("ids_crc32", _ids_crc32("ids")).drop("ids")
 
 
 def duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
