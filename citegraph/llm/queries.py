@@ -54,13 +54,15 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shard and place of every document, and its shard once a 25th is added."""
     text = F.coalesce("text", F.lit(""))
-    rows = _table(spark, data_dir, "documents").select(
+    return assign_shards(_table(spark, data_dir, "documents"), "doc_id", [1.0] * SHARDS).select(
         "doc_id",
         (F.octet_length(text) + 8).cast("long").alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"),
         F.lit("key").alias("law"),
+        "shard",
+        "slot",
+        "grown_shard",
     )
-    return assign_shards(rows, "doc_id", [1.0] * SHARDS)
 
 
 def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
