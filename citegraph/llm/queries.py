@@ -17,6 +17,7 @@ from pyspark.sql.types import LongType
 from citegraph.llm.cotraining import score_quality
 from citegraph.llm.cross_parsing import identify_languages
 from citegraph.llm.cross_polytope import nearest_neighbours
+from citegraph.llm.differencing import pack_by_differencing
 from citegraph.llm.fair_mix import mix_sources
 from citegraph.llm.grid_join import near_duplicate_vectors
 from citegraph.llm.pattern_packing import pack_documents
@@ -24,6 +25,8 @@ from citegraph.llm.pseudonyms import pseudonymise
 from citegraph.llm.recompression import remove_repeats
 from citegraph.llm.rendezvous import assign_shards
 from citegraph.llm.simhash import simhash_groups
+from citegraph.llm.token_alignment import align_tokenizers
+from citegraph.llm.whitening import in_steps, whiten
 
 SHARDS = 24
 #: Environment variable with the secret key of pseudonyms. Without it, a key anyone can read here is used.
@@ -106,3 +109,29 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
     found = identify_languages(docs.select("doc_id", "text"), docs.where(~held_out))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The leading 32 components of every embedding, uncorrelated and of variance 1."""
+    found = whiten(_table(spark, data_dir, "embeddings"), "vec_id", in_steps("embedding"))
+    return found.withColumnRenamed("id", "vec_id").withColumn("deviation", F.col("deviation").cast("long"))
+
+
+def aligned_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every document.
+
+    The environment variable ``TOKENIZER_DIR`` names the tokenizers' folder.
+    """
+    folder = os.environ["TOKENIZER_DIR"]
+    files = (os.path.join(folder, name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    return align_tokenizers(_table(spark, data_dir, "documents"), *files)[0]
+
+
+def packed_without_padding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place of every document's token pieces in full sequences of 1024 tokens.
+
+    The environment variable ``TOKENIZER_DIR`` names the tokenizers' folder.
+    """
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    packed = pack_by_differencing(_table(spark, data_dir, "documents"), path)
+    return packed.withColumn("ids_crc32", F.crc32("ids")).drop("ids")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from citegraph.llm.cross_polytope import nearest_neighbours
 from citegraph.llm.grid_join import near_duplicate_vectors
+from citegraph.llm.whitening import in_steps, whiten
 
 SHAPE = "vec_id long, embedding array<float>, label int, key string, rank int"
 
@@ -66,3 +67,34 @@ def test_near_duplicates(spark, rows):
         assert (found[r[0]].n_links, found[r[0]].component_id, found[r[0]].kept) == (links, component, component == r[0])
     assert sum(n for n, _ in want.values()) > 100
     assert near_duplicate_vectors(spark.createDataFrame([], SHAPE)).count() == 0
+
+
+def test_whitened_components_match_a_dense_solver(spark):
+    rng = np.random.default_rng(8)
+    data = (rng.normal(size=(300, 6)) @ rng.normal(size=(6, 6)) / 4).round(4)
+    rows = [(i, v.tolist(), "x", 1) for i, v in enumerate(data)]
+    odd = [None, [0.1, None, 0.0, 0.0, 0.0, 0.0], [float("nan")] * 6, [float("inf")] * 6, [], [1.0, 2.0]]
+    rows += [(900 + i, v, "x", 1) for i, v in enumerate(odd)] + [(0, rows[0][1], "y", 2), (None, rows[1][1], "y", 2)]
+    shape = "vec_id long, embedding array<double>, vector string, n int"
+    found = whiten(spark.createDataFrame(rows, shape), "vec_id", in_steps("embedding"), components=4).collect()
+    x = np.floor(np.concatenate([data, data[:2]]) * 64).astype(int) + 1_000_000
+    n, total = len(x), x.sum(axis=0)
+    centred = x - total / n
+    values, directions = np.linalg.eigh(centred.T @ centred / n)
+    want = centred @ directions[:, ::-1] / np.sqrt(values[::-1])
+    assert len(found) == 4 * n and {r.n for r in found} == {n} and found[0].identity_error < 1e-9
+    by_component = {k: {r.id: r for r in found if r.component == k} for k in range(1, 5)}
+    for k, own in by_component.items():
+        got = np.array([own[i].whitened for i in range(300)])
+        assert np.allclose(got * np.sign(got @ want[:300, k - 1]), want[:300, k - 1], atol=1e-6)
+        assert np.isclose(own[0].explained, values[::-1][k - 1] / values.sum(), rtol=1e-9)
+        assert own[None].whitened == own[1].whitened
+        assert int(own[5].deviation) == int(((n * x[5] - total) ** 2).sum())
+
+
+def test_whitening_of_flat_equal_and_missing_vectors(spark):
+    shape = "vec_id long, embedding array<double>"
+    flat = [(i, [float(i), 2.0 * i, 7.0]) for i in range(5)]
+    assert {r.component for r in whiten(spark.createDataFrame(flat, shape), "vec_id", in_steps("embedding")).collect()} == {1}
+    for rows in ([], [(1, None)], [(i, [1.0, 2.0]) for i in range(3)]):
+        assert whiten(spark.createDataFrame(rows, shape), "vec_id", in_steps("embedding")).count() == 0
