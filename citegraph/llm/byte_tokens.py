@@ -18,6 +18,9 @@ def _byte_of_letter() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+LETTERS = _byte_of_letter()
+
+
 class ByteTokens:
     """A byte-level vocabulary in a ``tokenizers`` file, read once a process by :func:`byte_tokens`.
 
@@ -28,10 +31,10 @@ class ByteTokens:
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
             content = json.load(file)
-        model, letters = content["model"], _byte_of_letter()
+        model = content["model"]
         self.special = {t["content"]: t["id"] for t in content["added_tokens"]}
         ranks = {
-            bytes(letters[x] for x in token): i for token, i in model["vocab"].items() if token not in self.special
+            bytes(LETTERS[x] for x in token): i for token, i in model["vocab"].items() if token not in self.special
         }
         merged = [model["vocab"]["".join(m) if isinstance(m, list) else m.replace(" ", "")] for m in model["merges"]]
         if merged != sorted(merged) or (merged and merged[0] < 256):

@@ -9,22 +9,28 @@ up its place by its length and its rank among documents of that length.
 
 from __future__ import annotations
 
+import json
 import os
-import zlib
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterator
+from itertools import chain, count, islice
+from unicodedata import normalize
 
 import numpy as np
 import pandas as pd
+import regex
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from citegraph.llm.byte_tokens import LETTERS
 from citegraph.llm.running_totals import running_total, unit_hash
 from citegraph.llm.storage import stored
 from citegraph.llm.texts import chunks
 
-#: Words whose ids a Python worker remembers, and words it tokenises at a time.
-REMEMBERED_WORDS, LEARNT_AT_ONCE = 500_000, 4096
+#: Words whose ids a Python worker remembers.
+REMEMBERED_WORDS = 500_000
 #: Bytes of text tokenised at a time.
 CHUNK = 1_000_000
 
@@ -48,6 +54,27 @@ def _word_list(text: bytes) -> list[bytes]:
     return text.split()
 
 
+#: How the vocabulary's own splitter cuts a word before merging bytes.
+PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
+
+
+def _fast_encoder(path: str) -> Callable[[str], list[int]]:
+    """Encode pieces that each end with a blank, which stands for the mark of a word's end.
+
+    Tokens that end a word have ids below those of merged tokens, so the
+    blank joins the last byte first.
+    """
+    with open(path, encoding="utf-8") as file:
+        content = json.load(file)
+    special = {t["content"] for t in content["added_tokens"]}
+    ranks = {}
+    for token, i in content["model"]["vocab"].items():
+        if token not in special:
+            word = token.removesuffix("</w>")
+            ranks[bytes(LETTERS[x] for x in word) + b" " * (word != token)] = i
+    return tiktoken.Encoding("words", pat_str="[^ ]+ ", mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+
+
 class WordTokens:
     """Token ids of texts, for tokenizers that ignore case and white space and part letters from marks.
 
@@ -57,41 +84,56 @@ class WordTokens:
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already gives every core a task
         self.tokenizer = Tokenizer.from_file(path)
+        self.uses, self.fast = np.zeros(0, np.int64), _fast_encoder(path)
         self.forget()
 
-    def forget(self) -> None:
-        self.index: dict[bytes, int] = {}
-        self.ids, self.starts, self.lengths = np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.int64)
+    def word_ids(self, word: str) -> list[int]:
+        """The ids of one word; special tokens and rare characters, which libraries treat unlike, take the slow way."""
+        if "<|" in word or "Σ" in word or not word.isprintable():
+            return self.tokenizer.encode(word, add_special_tokens=False).ids
+        return self.fast(" ".join(PIECE.findall(normalize("NFC", word).lower())) + " ")
+
+    def forget(self, kept: int = 0) -> None:
+        """Forget all words but the ``kept`` most frequent ones."""
+        frequent = np.argsort(-self.uses, kind="stable")[:kept] if kept else np.zeros(0, np.int64)
+        words = list(self.index) if kept else []
+        self.index = defaultdict(count().__next__)  # a new word gets the next number
+        for at in frequent.tolist():
+            self.index[words[at]]
+        self.ids = self._ids_of(frequent) if kept else np.zeros(0, np.uint32)
+        self.lengths = self.lengths[frequent] if kept else np.zeros(0, np.int64)
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        self.uses = np.zeros(len(frequent), np.int64)
 
     def learn(self, words: list[bytes]) -> None:
-        # Tokenised as one text, words cost half of what they do one by one; positions tell them apart again.
-        texts = [w.decode("utf-8") for w in words]
-        found = self.tokenizer.encode(" ".join(texts), add_special_tokens=False)
-        flat = np.array(found.ids, np.uint32)
-        begins = np.cumsum([0, *(len(t) + 1 for t in texts[:-1])])
-        of = np.searchsorted(begins, np.fromiter((a for a, _ in found.offsets), np.int64, len(flat)), side="right") - 1
-        lengths = np.bincount(of, minlength=len(words))
-        self.index.update(zip(words, range(len(self.lengths), len(self.lengths) + len(words))))
+        found = [self.word_ids(w.decode("utf-8")) for w in words]
+        lengths = np.fromiter(map(len, found), np.int64, len(found))
+        flat = np.fromiter(chain.from_iterable(found), np.uint32, int(lengths.sum()))
         self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths) - lengths])
         self.lengths = np.concatenate([self.lengths, lengths])
         self.ids = np.concatenate([self.ids, flat])
+        self.uses = np.concatenate([self.uses, np.zeros(len(words), np.int64)])
+
+    def _ids_of(self, at: np.ndarray) -> np.ndarray:
+        """The ids of the numbered words, one after another."""
+        lengths = self.lengths[at]
+        ends = np.cumsum(lengths)
+        spread = np.repeat(self.starts[at] - (ends - lengths), lengths)
+        return self.ids[spread + np.arange(len(spread))]
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
         """The ids of each text."""
-        split = [_word_list(t) for t in texts]
         if len(self.index) > REMEMBERED_WORDS:
-            self.forget()
-        new = list({w for words in split for w in words if w not in self.index})
-        for at in range(0, len(new), LEARNT_AT_ONCE):
-            self.learn(new[at : at + LEARNT_AT_ONCE])
-        out = []
-        for words in split:
-            at = np.fromiter(map(self.index.__getitem__, words), np.int64, len(words))
-            lengths = self.lengths[at]
-            ends = np.cumsum(lengths)
-            spread = np.repeat(self.starts[at] - (ends - lengths), lengths)
-            out.append(self.ids[spread + np.arange(len(spread))])
-        return out
+            self.forget(REMEMBERED_WORDS // 4)
+        known = len(self.index)
+        number = self.index.__getitem__
+        split = [_word_list(t) for t in texts]
+        numbers = [np.fromiter(map(number, words), np.int64, len(words)) for words in split]
+        new = list(islice(reversed(self.index), len(self.index) - known))[::-1]
+        self.learn(new)
+        for at in numbers:
+            np.add.at(self.uses, at, 1)
+        return [self._ids_of(at) for at in numbers]
 
 
 _loaded: dict[str, WordTokens] = {}
@@ -106,7 +148,7 @@ def tokenised_pieces(
     text_col: str = "text",
     with_ids: bool = False,
 ) -> DataFrame:
-    """``doc_id, piece, start, length, ids_crc32`` and, if asked for, ``ids``.
+    """``doc_id, piece, start, length`` and, if asked for, ``ids``, as little-endian 32-bit numbers.
 
     A document is its token ids followed by ``end_id``; a null or blank text
     is ``end_id`` alone. Only documents longer than ``max_tokens`` are cut,
@@ -127,16 +169,16 @@ def tokenised_pieces(
                     ids = np.append(ids, np.uint32(end_id)).astype("<u4", copy=False)
                     for piece, start in enumerate(range(0, len(ids), max_tokens)):
                         own = ids[start : start + max_tokens]
-                        row = (doc_id, piece, start, len(own), zlib.crc32(own.tobytes()))
-                        rows.append((*row, own.view("<i4")) if with_ids else row)
-                names = ["doc_id", "piece", "start", "length", "ids_crc32", "ids"]
-                frame = pd.DataFrame(rows, columns=names[: 5 + with_ids])
+                        row = (doc_id, piece, start, len(own))
+                        rows.append((*row, own.tobytes()) if with_ids else row)
+                names = ["doc_id", "piece", "start", "length", "ids"]
+                frame = pd.DataFrame(rows, columns=names[: 4 + with_ids])
                 yield frame.astype({"doc_id": part["doc_id"].dtype})
 
     kind = docs.schema[id_col].dataType.simpleString()
     picked = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("binary").alias("data"))
-    shape = f"doc_id {kind}, piece int, start long, length long, ids_crc32 long"
-    return picked.mapInPandas(run, shape + ", ids array<int>" * with_ids)
+    shape = f"doc_id {kind}, piece int, start long, length long"
+    return picked.mapInPandas(run, shape + ", ids binary" * with_ids)
 
 
 def full_patterns(size: int, grid: int = 64) -> np.ndarray:
