@@ -20,8 +20,8 @@ parts of it are rebuilt from a checkpoint.
 ``method="series"`` reaches the same fixed point faster on acyclic graphs:
 because dangling mass follows ``p``, PageRank equals ``x / sum(x)`` with
 ``x = m0 + m1 + ...``, ``m0 = p`` and ``m(k+1)(v) = d * sum m_k(u) / out(u)``.
-Only vertices still carrying mass take part in a round, so rounds get
-cheaper as the walk drains out of the graph. It does not reproduce the
+No round needs a number from the driver, so several share one Spark job, and
+links of vertices that the walk has left are skipped. It does not reproduce the
 round count of power iteration, which :func:`pagerank` reports for
 ``method="power"``, and is left for it when the round cap could bind.
 """
@@ -29,7 +29,6 @@ round count of power iteration, which :func:`pagerank` reports for
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
@@ -175,51 +174,49 @@ def _power(links, base, n, d, epsilon, iterations) -> PageRankResult:
     return PageRankResult(ranks.select("id", F.col("r").alias("pagerank")), rounds, change)
 
 
+def walk_on(moves: DataFrame, state: DataFrame, damping: float) -> DataFrame:
+    """One round of the walk: ``id, m, x`` after all mass ``m`` moved along the links.
+
+    ``m`` is the mass that reached a vertex in the last round, ``x`` the sum
+    over all rounds. A move from each vertex to itself, without weight,
+    takes ``x`` along, so the state is read once and n rounds have n joins.
+    """
+    own = F.col("w").isNull()
+    moved = F.lit(damping) * F.col("m") * F.col("w")
+    return (
+        moves.join(state.withColumnRenamed("id", "source"), "source")
+        .where(own | (F.col("m") > 0))
+        .groupBy(F.col("target").alias("id"))
+        .agg(
+            F.sum(F.when(own, 0.0).otherwise(moved)).alias("m"),
+            F.sum(F.when(own, F.col("x")).otherwise(0.0)).alias("_before"),
+        )
+        .select("id", "m", (F.col("_before") + F.col("m")).alias("x"))
+    )
+
+
 def _series(links, base, d, epsilon, iterations, batch=8) -> PageRankResult:
     """Walk series, ``batch`` rounds per Spark job.
 
-    A round reads only the previous round's mass, so several rounds chain
-    into one plan without it growing more than linearly; their terms are
-    written together in one checkpoint and their total masses fetched in
-    one small aggregate. Terms after the first round whose mass falls
-    below ``epsilon`` are discarded, so the result does not depend on the
-    batch size.
+    Rounds stop at the end of the first job that leaves less than
+    ``epsilon`` of mass on its way.
     """
-    frontier = cut_lineage(base.where(F.col("p") > 0).select("id", F.col("p").alias("m")))
-    terms: list[DataFrame] = [frontier.withColumn("k", F.lit(0))]
-    rounds = 0
-    remaining = float("inf")
-    while rounds < iterations:
-        steps = []
-        m = frontier
-        for j in range(min(batch, iterations - rounds)):
-            m = (
-                links.join(m.withColumnRenamed("id", "source"), "source")
-                .groupBy(F.col("target").alias("id"))
-                .agg(F.sum(F.lit(d) * F.col("m") * F.col("w")).alias("m"))
-            )
-            steps.append(m.withColumn("k", F.lit(rounds + j + 1)))
-        block = cut_lineage(reduce(DataFrame.unionByName, steps))
-        # One row per round of the batch: a bounded result.
-        masses = {r["k"]: float(r["s"]) for r in block.groupBy("k").agg(F.sum("m").alias("s")).collect()}
-        done = rounds + len(steps)
-        stop = next((k for k in range(rounds + 1, done + 1) if masses.get(k, 0.0) < epsilon), None)
-        if stop is not None:
-            terms.append(block.where(F.col("k") <= stop))
-            rounds, remaining = stop, masses.get(stop, 0.0)
-            break
-        terms.append(block)
-        rounds, remaining = done, masses[done]
-        frontier = block.where(F.col("k") == done).drop("k")
-    series = reduce(DataFrame.unionByName, terms)
-    x = series.groupBy("id").agg(F.sum("m").alias("x"))
-    total = x.agg(F.sum("x").alias("_t"))
-    # ``total`` has exactly one row.
-    scores = base.select("id").join(x, "id", "left").crossJoin(F.broadcast(total))
-    result = cut_lineage(
-        scores.select("id", (F.coalesce(F.col("x"), F.lit(0.0)) / F.col("_t")).alias("pagerank"))
-    )
-    return PageRankResult(result, rounds, float(remaining))
+    spark = links.sparkSession
+    stay = base.select(F.col("id").alias("source"), F.col("id").alias("target"), F.lit(None).cast("double").alias("w"))
+    moves = links.unionByName(stay).repartition(shuffle_partitions(spark), "source").sortWithinPartitions("source")
+    moves = moves.persist(StorageLevel.MEMORY_AND_DISK)
+    state = base.select("id", F.col("p").alias("m"), F.col("p").alias("x"))
+    rounds, remaining = 0, float("inf")
+    try:
+        while rounds < iterations and remaining >= epsilon:
+            for _ in range(min(batch, iterations - rounds)):
+                state = walk_on(moves, state, d)
+                rounds += 1
+            state = cut_lineage(state)
+            remaining, total = state.agg(F.sum("m"), F.sum("x")).first()
+    finally:
+        moves.unpersist()
+    return PageRankResult(state.select("id", (F.col("x") / F.lit(total)).alias("pagerank")), rounds, float(remaining))
 
 
 @dataclass

@@ -206,14 +206,17 @@ def pagerank_convergence(spark: SparkSession, data_dir: str) -> DataFrame:
 def pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """PageRank of every vertex of the pruned graph (``id, pagerank``)."""
     job = _job(spark, data_dir)
-    return run_pagerank(job.edges, DEFAULT.damping, DEFAULT.epsilon, DEFAULT.iterations, degrees=job.degrees).ranks
+    res = run_pagerank(job.edges, DEFAULT.damping, DEFAULT.epsilon, DEFAULT.iterations, method="series", degrees=job.degrees)
+    return res.ranks
 
 
 def personalised_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """PageRank whose random jumps follow the teleport weights."""
     job = _job(spark, data_dir)
     weights = tables.read_table(spark, data_dir, "teleport_weights")
-    res = run_pagerank(job.edges, DEFAULT.damping, DEFAULT.epsilon, DEFAULT.iterations, teleport=weights, degrees=job.degrees)
+    res = run_pagerank(
+        job.edges, DEFAULT.damping, DEFAULT.epsilon, DEFAULT.iterations, weights, method="series", degrees=job.degrees
+    )
     return res.ranks
 
 

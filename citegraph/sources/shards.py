@@ -6,8 +6,8 @@ files in one scan (neither schema merging nor a forced schema works), so
 the loader
 
 1. lists the files under the location(s);
-2. has Spark read every file's footer, many at a time, and groups the files
-   by schema, so any storage that Spark reads will do;
+2. reads the footers in Spark tasks and groups the files by schema there;
+   files on storage that only Spark's own readers open are left to these;
 3. scans each group once and turns it into a common form — by default
    all text (lists joined with ``,``, structs as JSON, everything else
    cast), or through the caller's per-shard transform;
@@ -19,17 +19,22 @@ file fails the load; a location without files is an error.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
+import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow import fs as pafs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from citegraph.functions.encode import stringify_table
 from citegraph.sources.files import list_files, path_exists
 
-#: Files whose footers are read at the same time.
-FOOTERS_AT_ONCE = 32
+#: Footers that one task reads, and that Spark's reader opens at the same time.
+FOOTERS_A_TASK, FOOTERS_AT_ONCE = 64, 32
 
 
 class ShardError(RuntimeError):
@@ -46,12 +51,42 @@ def _schema_of(spark: SparkSession, path: str) -> str | None:
         raise ShardError(f"cannot read Parquet footer of {path}: {exc}") from exc
 
 
+def footer_schema(path: str) -> str | None:
+    """The schema in a file's footer as text, null if this process cannot read it."""
+    scheme, _, rest = path.partition(":")
+    try:
+        if scheme == "file" or path.startswith("/"):
+            system, name = pafs.LocalFileSystem(), "/" + (rest or path).lstrip("/")
+        else:
+            system, name = pafs.FileSystem.from_uri(path.replace("s3a:", "s3:", 1))
+        schema = pq.read_schema(name, filesystem=system)
+    except (OSError, ValueError, ImportError, pa.ArrowException):
+        return None
+    # Writers may note types that the columns alone do not tell.
+    noted = (schema.metadata or {}).get(b"org.apache.spark.sql.parquet.row.metadata", b"")
+    return f"{schema.to_string(show_field_metadata=False, show_schema_metadata=False)}\n{noted.decode()}"
+
+
 def group_by_schema(spark: SparkSession, files: list[str]) -> dict[str, list[str]]:
-    """Map each distinct file schema to its files; vanished files are dropped."""
+    """Map each distinct file schema to its files; vanished files are dropped.
+
+    Tasks read the footers, and each distinct schema returns once, with its
+    files. What they cannot read goes through Spark's reader, which tells
+    vanished files from corrupt ones.
+    """
+
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield batch.assign(schema=[footer_schema(p) for p in batch["path"]])
+
+    tasks = -(-len(files) // FOOTERS_A_TASK)
+    paths = spark.createDataFrame([(f,) for f in files], "path string").repartition(tasks)
+    found = paths.mapInPandas(read, "path string, schema string").groupBy("schema").agg(F.sort_array(F.collect_list("path")))
+    groups = {schema: list(own) for schema, own in found.collect()}
+    unread = groups.pop(None, [])
     with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:
-        schemas = list(pool.map(lambda path: _schema_of(spark, path), files))
-    groups: dict[str, list[str]] = {}
-    for path, schema in zip(files, schemas):
+        schemas = list(pool.map(lambda path: _schema_of(spark, path), unread))
+    for path, schema in zip(unread, schemas):
         if schema is not None:
             groups.setdefault(schema, []).append(path)
     return groups

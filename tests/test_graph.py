@@ -8,7 +8,7 @@ from fractions import Fraction
 import pytest
 
 from citegraph.operators import graph as G
-from citegraph.operators.pagerank import graph_metrics, pagerank, teleport_shares
+from citegraph.operators.pagerank import graph_metrics, pagerank, teleport_shares, walk_on
 
 
 def edges_df(spark, pairs):
@@ -172,3 +172,13 @@ def test_wrong_levels_neither_hide_nor_invent_cycles(spark):
     assert G.edges_on_cycles(edges, hint).count() == 0
     looped = spark.createDataFrame([*chain, (3, 2), (3, 2)], "source long, target long")
     assert sorted(map(tuple, G.edges_on_cycles(looped, hint).collect())) == [(2, 3, 1), (3, 2, 2)]
+
+
+def test_each_round_of_the_walk_is_computed_once(spark):
+    moves = spark.createDataFrame([(2, 1, 1.0), (1, 1, None), (2, 2, None)], "source bigint, target bigint, w double")
+    state = spark.createDataFrame([(1, 0.5, 0.5), (2, 0.5, 0.5)], "id bigint, m double, x double")
+    for _ in range(6):
+        state = walk_on(moves, state, 0.5)
+    plan = state._jdf.queryExecution().optimizedPlan().toString()
+    assert sum("Join" in line for line in plan.splitlines()) == 6
+    assert {r["id"]: (r["m"], r["x"]) for r in state.collect()} == {1: (0.0, 0.75), 2: (0.0, 0.5)}

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from citegraph.config import Columns
 from citegraph.operators.quality import InputSchemaError, input_schema_check, require_input_schema
 from citegraph.operators.versions import VersionTable, as_versions, merge_versions
-from citegraph.sources import tables
+from citegraph.sources import shards, tables
 from citegraph.sources.shards import ShardError, load_shards
 
 
@@ -143,3 +143,13 @@ def test_reopened_version_table_keeps_its_rows(spark, scratch):
     one = lambda i: as_versions(spark.createDataFrame([(i, "2001", "article", "t", None)], row), "current")
     VersionTable(spark, scratch + "/versions").upsert(one("a"))
     assert VersionTable(spark, scratch + "/versions").upsert(one("b")).count() == 2
+
+
+def test_tasks_read_footers_and_leave_other_storage_to_spark(spark, scratch, monkeypatch):
+    paths = write_shards(scratch)
+    asked = []
+    monkeypatch.setattr(shards, "_schema_of", lambda _, path: asked.append(path) or "from Spark")
+    groups = shards.group_by_schema(spark, [*paths, "elsewhere://bucket/part.parquet"])
+    assert asked == ["elsewhere://bucket/part.parquet"] == groups.pop("from Spark")
+    assert sorted(p for own in groups.values() for p in own) == sorted(paths)
+    assert len(groups) > 1
