@@ -185,7 +185,7 @@ def walk_on(moves: DataFrame, state: DataFrame, damping: float) -> DataFrame:
     moved = F.lit(damping) * F.col("m") * F.col("w")
     return (
         moves.join(state.withColumnRenamed("id", "source"), "source")
-        .where(own | (F.col("m") > 0))
+        .where(own | (F.col("m") != 0))
         .groupBy(F.col("target").alias("id"))
         .agg(
             F.sum(F.when(own, 0.0).otherwise(moved)).alias("m"),
@@ -195,28 +195,38 @@ def walk_on(moves: DataFrame, state: DataFrame, damping: float) -> DataFrame:
     )
 
 
-def _series(links, base, d, epsilon, iterations, batch=8) -> PageRankResult:
-    """Walk series, ``batch`` rounds per Spark job.
+def walk_out(
+    links: DataFrame, vertices: DataFrame, state: DataFrame, damping: float, epsilon: float, iterations: int, batch: int = 8
+) -> tuple[DataFrame, int, float]:
+    """Let the mass in ``state`` (``id, m, x``) walk until less than ``epsilon`` is on its way.
 
-    Rounds stop at the end of the first job that leaves less than
-    ``epsilon`` of mass on its way.
+    ``links`` has ``source, target, w``. Vertices that the walk never meets
+    need no row in ``state`` and get none. ``batch`` rounds share one Spark
+    job; returns the state, the number of rounds and the mass still moving.
     """
-    spark = links.sparkSession
-    stay = base.select(F.col("id").alias("source"), F.col("id").alias("target"), F.lit(None).cast("double").alias("w"))
-    moves = links.unionByName(stay).repartition(shuffle_partitions(spark), "source").sortWithinPartitions("source")
+    stay = vertices.select(F.col("id").alias("source"), F.col("id").alias("target"), F.lit(None).cast("double").alias("w"))
+    moves = links.select("source", "target", "w").unionByName(stay)
+    moves = moves.repartition(shuffle_partitions(links.sparkSession), "source").sortWithinPartitions("source")
     moves = moves.persist(StorageLevel.MEMORY_AND_DISK)
-    state = base.select("id", F.col("p").alias("m"), F.col("p").alias("x"))
     rounds, remaining = 0, float("inf")
     try:
         while rounds < iterations and remaining >= epsilon:
             for _ in range(min(batch, iterations - rounds)):
-                state = walk_on(moves, state, d)
+                state = walk_on(moves, state, damping)
                 rounds += 1
             state = cut_lineage(state)
-            remaining, total = state.agg(F.sum("m"), F.sum("x")).first()
+            remaining = float(state.agg(F.sum(F.abs("m"))).first()[0] or 0.0)
     finally:
         moves.unpersist()
-    return PageRankResult(state.select("id", (F.col("x") / F.lit(total)).alias("pagerank")), rounds, float(remaining))
+    return state, rounds, remaining
+
+
+def _series(links, base, d, epsilon, iterations) -> PageRankResult:
+    """The walk series from the teleport vector, scaled to a sum of 1."""
+    start = base.select("id", F.col("p").alias("m"), F.col("p").alias("x"))
+    state, rounds, remaining = walk_out(links, base, start, d, epsilon, iterations)
+    total = state.agg(F.sum("x")).first()[0]
+    return PageRankResult(state.select("id", (F.col("x") / F.lit(total)).alias("pagerank")), rounds, remaining)
 
 
 @dataclass
