@@ -11,11 +11,10 @@ executor recomputes at most a few rounds and the logical plan stays small.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from citegraph.operators.spread import spread
 from citegraph.session import cut_lineage
 
 
@@ -151,64 +150,21 @@ def require_dag(edges: DataFrame, hint: DataFrame | None = None) -> None:
         )
 
 
-def citation_depth(edges: DataFrame, merge_every: int = 4, edge_checkpoint_every: int = 8) -> DataFrame:
-    """Longest directed path (in edges) starting at each vertex.
+def citation_depth(edges: DataFrame, hint: DataFrame | None = None) -> DataFrame:
+    """``id, depth`` per vertex: the longest directed path (in edges) starting at it.
 
-    Parallel peeling (Kahn's algorithm): round 0 takes the vertices that
-    cite nothing; round k takes the vertices all of whose cited vertices
-    were taken earlier, and their depth is k. Each edge is consumed once,
-    when its target is peeled, and both the remaining edges and the
-    still-active vertices shrink every round. Raises
-    :class:`CyclicGraphError` when vertices remain that can never be peeled.
+    A vertex is one step above the deepest one it cites. Several steps share
+    a Spark job, and only vertices that rose in the last step take part.
+    Raises :class:`CyclicGraphError` on a cycle; ``hint`` saves work in the
+    check, see :func:`edges_on_cycles`.
     """
-    pairs = cut_lineage(distinct_edges(edges).select("source", "target"))
-    out = pairs.groupBy("source").agg(F.count(F.lit(1)).alias("rem"))
-    state = graph_vertices(pairs).join(out.withColumnRenamed("source", "id"), "id", "left").select(
-        "id", F.coalesce(F.col("rem"), F.lit(0)).cast("bigint").alias("rem")
+    require_dag(edges, hint)
+    found = spread(
+        edges.select(F.col("target").alias("id"), F.col("source").alias("next")),
+        cut_lineage(graph_vertices(edges).select("id", F.lit(0).cast("bigint").alias("depth"), F.lit(True).alias("changed"))),
+        lambda own: [
+            F.max(F.when(own, F.col("depth")).otherwise(F.col("depth") + 1)).alias("depth"),
+            (F.max(F.when(~own, F.col("depth") + 1)) > F.max(F.when(own, F.col("depth")))).alias("changed"),
+        ],
     )
-    state = cut_lineage(state)
-    remaining = pairs
-    peeled: list[DataFrame] = []
-    chunks: list[DataFrame] = []
-    level = 0
-    persisted: list[DataFrame] = []
-    frontier = state.where(F.col("rem") == 0).select("id")
-    active = state.where(F.col("rem") > 0)
-    while True:
-        peeled.append(frontier.select("id", F.lit(level).cast("bigint").alias("depth")))
-        if len(peeled) >= merge_every:
-            chunks.append(cut_lineage(reduce(DataFrame.unionByName, peeled)))
-            peeled = []
-        taken = frontier.withColumnRenamed("id", "target")
-        dec = (
-            remaining.join(taken, "target", "left_semi")
-            .groupBy("source")
-            .agg(F.count(F.lit(1)).alias("k"))
-            .withColumnRenamed("source", "id")
-        )
-        state = cut_lineage(
-            active.join(dec, "id", "left").select(
-                "id", (F.col("rem") - F.coalesce(F.col("k"), F.lit(0))).alias("rem")
-            )
-        )
-        # The state is a checkpoint, so this plan grows by one join per round:
-        # persisting is enough, with a checkpoint every few rounds.
-        shrunk = remaining.join(taken, "target", "left_anti")
-        if (level + 1) % edge_checkpoint_every == 0:
-            remaining = cut_lineage(shrunk)
-            for held in persisted:
-                held.unpersist()
-            persisted = []
-        else:
-            remaining = shrunk.persist()
-            persisted.append(remaining)
-        level += 1
-        frontier = state.where(F.col("rem") == 0).select("id")
-        active = state.where(F.col("rem") > 0)
-        if frontier.isEmpty():
-            break
-    for held in persisted:
-        held.unpersist()
-    if not active.isEmpty():
-        raise CyclicGraphError("the citation graph has a directed cycle; depth is undefined")
-    return cut_lineage(reduce(DataFrame.unionByName, chunks + peeled))
+    return found.select("id", "depth")

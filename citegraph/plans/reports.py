@@ -183,8 +183,7 @@ def cycle_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 def citation_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Longest chain of citations starting at each vertex."""
     job = _job(spark, data_dir)
-    G.require_dag(job.edges, job.hint)
-    return G.citation_depth(job.edges)
+    return G.citation_depth(job.edges, job.hint)
 
 
 def teleport_vector(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,9 +10,11 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from citegraph.operators import main_paths
 from citegraph.operators.as_of import attach_version_in_force
 from citegraph.operators.bursts import citation_bursts
 from citegraph.operators.cores import core_numbers
+from citegraph.operators.graph import CyclicGraphError
 from citegraph.operators.incremental import RankedGraph
 from citegraph.operators.pagerank import pagerank
 from citegraph.operators.reach import citation_reach
@@ -45,6 +47,40 @@ def test_reach_counts_each_work_once_also_on_cycles(spark):
     assert citation_reach(spark.createDataFrame([], EDGES)).count() == 0
 
 
+@pytest.mark.parametrize("width", [512, 3])
+def test_main_paths_match_exact_counts(spark, monkeypatch, width):
+    monkeypatch.setattr(main_paths, "RANGE", width)  # a narrow range makes small counts take the way of huge ones
+    pairs = {(max(a, b), min(a, b)) for a, b in _graph(6, 16, 50) if a != b} | {(101, 100), (102, 101)}
+    cited, citing = defaultdict(set), defaultdict(set)
+    for a, b in pairs:
+        cited[a].add(b)
+        citing[b].add(a)
+    vertices = sorted({v for pair in pairs for v in pair})
+    after, before = {}, {}
+    for v in vertices:
+        after[v] = sum(after[w] for w in cited[v]) or 1
+    for v in reversed(vertices):
+        before[v] = sum(before[w] for w in citing[v]) or 1
+    paths = {(a, b): before[a] * after[b] for a, b in pairs}
+    first = {e for e, n in paths.items() if n == max(paths.values())}
+    main = set(first)
+    for end, others in ((1, lambda v: [(v, w) for w in cited[v]]), (0, lambda v: [(w, v) for w in citing[v]])):
+        todo = {e[end] for e in first}
+        while todo:
+            ways = others(todo.pop())
+            best = {e for e in ways if paths[e] == max(paths[w] for w in ways)}
+            todo |= {e[end] for e in best}
+            main |= best
+    repeated = [*pairs, *list(pairs)[:20]]
+    found = main_paths.main_paths(spark.createDataFrame(repeated, EDGES)).collect()
+    assert len(found) == len(pairs)
+    for r in found:
+        assert r["log_paths"] == pytest.approx(math.log(paths[r["source"], r["target"]]), abs=1e-9)
+        assert r["main"] == ((r["source"], r["target"]) in main)
+    with pytest.raises(CyclicGraphError):
+        main_paths.main_paths(spark.createDataFrame([(1, 2), (2, 1)], EDGES))
+
+
 def test_core_numbers_match_peeling(spark):
     clique = [(a, b) for a in range(200, 206) for b in range(200, a)]
     pairs = [*_graph(2, 80, 200), *clique, *[(300, i) for i in range(301, 340)], (400, 400)]
