@@ -13,12 +13,15 @@ from pyspark.sql import functions as F
 from citegraph.operators import main_paths
 from citegraph.operators.as_of import attach_version_in_force
 from citegraph.operators.bursts import citation_bursts
+from citegraph.operators.communities import communities
 from citegraph.operators.cores import core_numbers
 from citegraph.operators.graph import CyclicGraphError
 from citegraph.operators.incremental import RankedGraph
 from citegraph.operators.pagerank import pagerank
 from citegraph.operators.reach import citation_reach
+from citegraph.operators.references import resolve_references
 from citegraph.operators.titles import similar_titles
+from citegraph.operators.venues import latest_venues, venue_top_shares
 
 EDGES = "source bigint, target bigint"
 
@@ -172,3 +175,52 @@ def test_versions_in_force_also_for_a_key_dealt_to_many_tasks(spark, rows_a_slic
         last = max((t for t, _ in earlier), default=None)
         want.append((key, at, n, min((v for t, v in earlier if t == last), default=None)))
     assert Counter(tuple(r) for r in found.collect()) == Counter(want)
+
+
+def test_communities_keep_their_laws(spark):
+    cliques = [(8 * c + i, 8 * c + j) for c in range(4) for i in range(8) for j in range(i)]
+    bridges = [(0, 8), (9, 16), (17, 24)]
+    pairs = [*cliques, *bridges, *bridges, (0, 1), (50, 50), (60, 61)]
+    found = {r["id"]: (r["community"], r["size"]) for r in communities(spark.createDataFrame(pairs, EDGES)).collect()}
+    assert found == {**{v: (v // 8 * 8, 8) for v in range(32)}, 50: (50, 1), 60: (60, 2), 61: (60, 2)}
+
+    links = {(min(p), max(p)) for p in _graph(7, 40, 90) if p[0] != p[1]}
+    found = {r["id"]: r["community"] for r in communities(spark.createDataFrame(sorted(links), EDGES)).collect()}
+    ends, between, part = Counter(), Counter(), {v: v for v in found}
+    for a, b in links:
+        ends.update([found[a], found[b]])
+        between[frozenset((found[a], found[b]))] += 1
+    for _ in part:
+        for a, b in links:
+            if found[a] == found[b]:
+                part[a] = part[b] = min(part[a], part[b])
+    assert part == found  # connected, and named after the smallest member
+    for pair, n in between.items():
+        if len(pair) == 2:
+            a, b = pair
+            assert n <= ends[a] * ends[b] / (2 * len(links)) + 1e-9
+
+
+def test_references_written_differently(spark):
+    known = ["pub.12", "7", " PUB:008 ", "pub.x"]
+    cited = ["pub.12", "ref:12", "PUB.12 ", "\tpub:0007\n", "8", "pub.9", "pub.", "", "pub.12 3", "ref:99999999999999999999", "pub.x", "٣"]
+    citations = spark.createDataFrame([(c,) for c in [*cited, "ref:12", None]], "cited_id string")
+    found = resolve_references(citations, spark.createDataFrame([(k,) for k in known], "id string")).collect()
+    assert {tuple(r) for r in found} == {
+        ("ref:12", 2, 12, "resolved"),
+        ("PUB.12 ", 1, 12, "resolved"),
+        ("\tpub:0007\n", 1, 7, "resolved"),
+        ("8", 1, 8, "resolved"),
+        ("pub.9", 1, 9, "unknown"),
+        *((c, 1, None, "unreadable") for c in ("pub.", "", "pub.12 3", "ref:99999999999999999999", "٣")),
+    }
+
+
+def test_venues_of_the_latest_record_and_their_share_of_the_top(spark):
+    old, new = datetime(2020, 1, 1), datetime(2021, 1, 1)
+    records = [(1, old, "A"), (1, new, "B"), (2, new, None), (2, new, "C"), (3, new, None)]
+    records += [(i, new, "B") for i in range(4, 12)]
+    venues = latest_venues(spark.createDataFrame(records, "id bigint, updated_at timestamp, venue string"))
+    scores = [(i, 1.0 * i) for i in range(1, 12)] + [(1, 99.0), (3, -5.0)]
+    found = venue_top_shares(spark.createDataFrame(scores, "id bigint, rescaled_pr double"), venues).collect()
+    assert {tuple(r) for r in found} == {("B", 9, 2, 2 / 9), ("C", 1, 0, 0.0), (None, 1, 0, 0.0)}
