@@ -14,18 +14,23 @@ from pyspark.sql import functions as F
 
 # What is replaced. Each pattern starts and ends where no letter or digit goes on.
 # A domain name has at most 127 labels; the last dot may belong to the sentence.
-EMAIL = r"[A-Za-z0-9._%+-]++@(?:[A-Za-z0-9-]++\.){1,127}[A-Za-z]{2,}+"
+EMAIL = r"[\p{L}\p{N}._%+-]++@(?:[A-Za-z0-9-]++\.){1,127}[A-Za-z]{2,}+"
 ACCESS_KEY = r"AKIA[0-9A-Z]{16}"
-ASSIGNED_SECRET = r"(?i:password|passwd|token|secret|api_key)\s?[=:]\s?[\"']?[A-Za-z0-9]{8,}+"
+# The name may end a longer one, as in DB_PASSWORD. A quoted secret ends at the quote, another one before blanks or marks.
+SECRET_NAME = r"(?i:password|passwd|passphrase|token|secret|api[_-]?key)(?i:[_-]key)?[\"']?\s?[=:]\s?"
+ASSIGNED_SECRET = SECRET_NAME + r"(?:[\"'][^\s\"']{7,}[A-Za-z0-9]|[^\s\"'<>(){},;]{7,}[A-Za-z0-9])"
 IPV4 = r"(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)"
+HEX = "[0-9A-Fa-f]{1,4}"
+IPV6 = rf"(?:{HEX}:){{7}}{HEX}|(?=[A-Fa-f:]*\d)(?:{HEX}:){{1,6}}(?::{HEX}){{1,6}}"
+IBAN = r"[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?"
 DATE = r"\d{4}-\d\d-\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4}"
 SOCIAL_SECURITY = r"\d{3}-\d\d-\d{4}"
-PHONE = r"(?:\+\d{1,3}[ .-]?)?\(\d{3}\)[ .-]?\d{3}[ .-]\d{4}|\+\d{1,3}(?:[ .-]\d{2,8}){1,4}|\d{3}[.-]\d{3}[.-]\d{4}"
+PHONE = r"(?:\+\d{1,3}[ .-]?)?\(\d{3}\)[ .-]?\d{3}[ .-]\d{4}|\+\d{1,3}(?:[ .-]\d{2,8}){1,4}|\d{3}[ .-]\d{3}[ .-]\d{4}"
 CARD = r"\d{13,19}|(?:\d{4} ){3}\d{4}|(?:\d{4}-){3}\d{4}|\d{4} \d{6} \d{5}|\d{4}-\d{6}-\d{5}"
 FOUND = (
-    r"(?<![A-Za-z0-9])(?:"
-    + "|".join((EMAIL, ACCESS_KEY, ASSIGNED_SECRET, IPV4, DATE, SOCIAL_SECURITY, PHONE, CARD))
-    + r")(?![A-Za-z0-9])"
+    rf"(?:{ASSIGNED_SECRET}|(?<![A-Za-z0-9])(?:"
+    + "|".join((EMAIL, ACCESS_KEY, IPV4, DATE, SOCIAL_SECURITY, PHONE, CARD, IPV6, IBAN))
+    + r"))(?![A-Za-z0-9])"
 )
 
 ROUNDS = 10
@@ -65,17 +70,34 @@ def _permuted(values: Column, bases: Column, key: str, kind: str, reveal: bool)
     return F.aggregate(turns, start, turn_round, lambda s: F.concat(s["left"], s["right"]))
 
 
-def _characters(text: Column, key: str, kind: str, reveal: bool) -> Column:
-    """``text`` with digits, capitals and small letters permuted among their like; others stay."""
-    codes = F.transform(F.sequence(F.lit(1), F.length(text)), lambda i: F.ascii(F.substring(text, i, F.lit(1))))
+def _characters(text: Column, key: str, kind: str, reveal: bool, letters: int = 26) -> Column:
+    """``text`` with digits, capitals and small letters permuted among their like; others stay.
+
+    ``letters`` is the length of the alphabet, 6 for hexadecimal numbers.
+    """
+    parts = F.transform(F.sequence(F.lit(1), F.length(text)), lambda i: F.substring(text, i, F.lit(1)))
+    codes = F.transform(parts, F.ascii)
     lowest = lambda c: F.when(c.between(48, 57), 48).when(c.between(65, 90), 65).when(c.between(97, 122), 97).otherwise(c)
-    base = lambda c: F.when(c.between(48, 57), 10).when(c.between(65, 90) | c.between(97, 122), 26).otherwise(1)
+    base = lambda c: F.when(c.between(48, 57), 10).when(c.between(65, 90) | c.between(97, 122), letters).otherwise(1)
     moved = _permuted(
         F.transform(codes, lambda c: (c - lowest(c)).cast("long")),
         F.transform(codes, lambda c: base(c).cast("long")),
         key, kind, reveal,
     )
-    return F.array_join(F.zip_with(codes, moved, lambda c, v: F.char(lowest(c) + v)), "")
+    shown = lambda x, v: F.when(base(F.ascii(x)) == 1, x).otherwise(F.char(lowest(F.ascii(x)) + v))
+    return F.array_join(F.zip_with(parts, moved, shown), "")
+
+
+def _account_check(country: Column, account: Column) -> Column:
+    """The two check digits of an international account number (ISO 13616)."""
+    plain = F.concat(F.regexp_replace(account, " ", ""), country, F.lit("00"))
+
+    def rest(total: Column, at: Column) -> Column:
+        code = F.ascii(F.substring(plain, at, F.lit(1)))
+        return F.when(code < 58, total * 10 + code - 48).otherwise(total * 100 + code - 55) % 97
+
+    total = F.aggregate(F.sequence(F.lit(1), F.length(plain)), F.lit(0), rest)
+    return F.lpad((98 - total).cast("string"), 2, "0")
 
 
 def _check_digit(payload: Column) -> Column:
@@ -112,11 +134,13 @@ def pseudonym(found: Column, key: str, reveal: bool = False) -> Column:
     country = F.regexp_extract(found, r"^(\+\d{1,3}(?!\d))?", 0)
     payload = F.substring(found, F.lit(1), F.length(found) - 1)
     new_payload = chars(payload, "card")
-    secret_name = F.regexp_extract(found, r"^(AKIA|\w+\s?[=:]\s?[\"']?)", 0)
+    secret_name = F.regexp_extract(found, rf"^(AKIA|{SECRET_NAME}[\"']?)", 0)
+    account_country, account = F.substring(found, 1, 2), F.substring(found, F.lit(5), F.length(found))
+    new_account = chars(account, "account")
     after = lambda head: F.substring(found, F.length(head) + 1, F.length(found))
     return (
-        F.when(found.contains("@"), F.concat(chars(local, "email"), after(local)))
-        .when(whole(f"{ACCESS_KEY}|{ASSIGNED_SECRET}"), F.concat(secret_name, chars(after(secret_name), "secret")))
+        F.when(whole(f"{ACCESS_KEY}|{ASSIGNED_SECRET}"), F.concat(secret_name, chars(after(secret_name), "secret")))
+        .when(found.contains("@"), F.concat(chars(local, "email"), after(local)))
         .when(
             whole(IPV4),
             F.when(F.forall(octets, lambda o: o < 256), F.array_join(_permuted(octets, bytes_, key, "ip", reveal), ".")),
@@ -129,6 +153,14 @@ def pseudonym(found: Column, key: str, reveal: bool = False) -> Column:
         )
         .when(whole(SOCIAL_SECURITY), chars(found, "social"))
         .when(whole(PHONE), F.concat(country, chars(after(country), "phone")))
+        .when(whole(IPV6), _characters(found, key, "ipv6", reveal, letters=6))
+        .when(
+            whole(IBAN),
+            F.when(
+                _account_check(account_country, account) == F.substring(found, 3, 2),
+                F.concat(account_country, _account_check(account_country, new_account), new_account),
+            ),
+        )
         .when(
             _check_digit(payload) == F.substring(found, -1, 1),
             F.concat(new_payload, _check_digit(new_payload)),
@@ -141,9 +173,11 @@ def pseudonymise(
 ) -> DataFrame:
     """``docs`` with personal data in ``text_col`` replaced, and the number of values replaced.
 
-    Replaced are e-mail addresses (the name before the @), IPv4 addresses,
-    dates from 1900 to 2099, phone and social security numbers, card numbers
-    with a right check digit, access keys and assigned passwords or tokens.
+    Replaced are e-mail addresses (the name before the @), IP addresses, dates
+    from 1900 to 2099, phone and social security numbers, card and account
+    numbers with right check digits, access keys, and passwords, tokens or
+    other secrets of at least 8 characters after their name. Letters beyond
+    a to z stay as they are.
     All else stays as it is, byte for byte. ``reveal`` with the same key turns
     pseudonyms back; of dates with slashes, only those readable month first.
     Null texts stay null with count 0. ``count_col=None`` adds no column; one
