@@ -9,6 +9,7 @@ the mix is packed into sequences of 2048 tokens.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,13 +23,18 @@ from citegraph.llm.simhash import simhash_groups
 from citegraph.llm.storage import stored
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without any text in a known language: null texts and texts without letters.
+def keep_known_languages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, languages: Sequence[str] | None = None
+) -> DataFrame:
+    """Keep documents in one of ``languages``, or in any known one, and name the language of those without a label.
 
-    If no document has a label, no language can be told, and all texts with letters stay.
+    Null texts and texts without letters go. If no document has a label, no
+    language can be told, and without ``languages`` all texts with letters stay.
     """
     found = identify_languages(docs)
-    return found.where((F.col("lang_pred") != UNKNOWN) | F.col("text").rlike(r"\p{L}")).select(*docs.columns)
+    told = F.col("lang_pred") != UNKNOWN
+    kept = F.col("lang_pred").isin(list(languages)) if languages else told | F.col("text").rlike(r"\p{L}")
+    return found.where(kept).withColumn("lang", F.coalesce("lang", F.when(told, F.col("lang_pred")))).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
