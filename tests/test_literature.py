@@ -6,13 +6,15 @@ import math
 import random
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
 
-from citegraph.operators import main_paths
+from citegraph.operators import coauthors, main_paths
 from citegraph.operators.as_of import attach_version_in_force
 from citegraph.operators.bursts import citation_bursts
+from citegraph.operators.coauthors import author_triangles
 from citegraph.operators.communities import communities
 from citegraph.operators.cores import core_numbers
 from citegraph.operators.graph import CyclicGraphError
@@ -224,3 +226,26 @@ def test_venues_of_the_latest_record_and_their_share_of_the_top(spark):
     scores = [(i, 1.0 * i) for i in range(1, 12)] + [(1, 99.0), (3, -5.0)]
     found = venue_top_shares(spark.createDataFrame(scores, "id bigint, rescaled_pr double"), venues).collect()
     assert {tuple(r) for r in found} == {("B", 9, 2, 2 / 9), ("C", 1, 0, 0.0), (None, 1, 0, 0.0)}
+
+
+@pytest.mark.parametrize("links_a_task", [40, 3_000_000])
+def test_author_triangles_match_brute_force(spark, monkeypatch, links_a_task):
+    monkeypatch.setattr(coauthors, "PAIRS_AT_ONCE", links_a_task)
+    rng = random.Random(12)
+    bylines = [[f"n{int(40 * rng.random() ** 2)}" for _ in range(rng.randrange(1, 6))] for _ in range(60)]
+    bylines += [["hub", f"n{i}"] for i in range(0, 40, 2)] + [["hub"], ["alone"], ["alone", "alone"], ["N1", "n1 ", "n1"]]
+    bylines += [[f"team{i}" for i in range(300)] + ["n3", "n4"], [f"team{i}" for i in range(300)] + ["n4", "n3"], ["x", "y"]]
+    bylines += [None, [], [None], [" ", "\t\u00a0", "x", None]]
+    near = defaultdict(set)
+    for byline in bylines:
+        names = {n for n in byline or [] if n and n.strip()}
+        for name in names:
+            near[name] |= names - {name}
+    table = spark.createDataFrame([(b, 1) for b in bylines], "authors array<string>, team int")
+    found = {r["author"]: tuple(r)[1:] for r in author_triangles(table, links_a_task=links_a_task).collect()}
+    assert set(found) == set(near)
+    for name, others in near.items():
+        triangles = sum(b in near[a] for a, b in combinations(others, 2))
+        pairs = len(others) * (len(others) - 1) / 2
+        assert found[name] == (len(others), triangles, triangles / pairs if pairs else None)
+    assert author_triangles(spark.createDataFrame([], "authors array<string>")).count() == 0
