@@ -4,7 +4,8 @@ Each step points the neighbours of a node at the smallest node they know.
 A component becomes a star around its smallest member after a number of
 steps that grows with the logarithm of its size. Minima are combined
 before each shuffle, and a node with very many edges only meets one row of
-minima in a join, which Spark can split.
+minima in a join. The minima are stored first: Spark splits a node's edges
+over several tasks only if the join does not share its shuffle with a grouping.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from citegraph.llm.storage import stored
 def _pointed(edges: DataFrame, larger_only: bool) -> DataFrame:
     """Link neighbours of each node ``u`` to the least node in its neighbourhood."""
     least = edges.groupBy("u").agg(F.min("v").alias("m"))
-    least = least.select("u", F.least("u", "m").alias("m"))
+    least = stored(least.select("u", F.least("u", "m").alias("m")), "minima")
     met = edges.join(least, "u")
     if larger_only:
         return met.where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
@@ -39,7 +40,7 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
     mark = _mark(now)
     while mark[0]:
         both = now.unionByName(now.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        far = _pointed(both, larger_only=True).distinct()
+        far = stored(_pointed(both, larger_only=True).distinct(), "far-edges")
         now = stored(_pointed(far, larger_only=False).where("u != v").distinct(), "edges")
         mark, last = _mark(now), mark
         if mark == last:

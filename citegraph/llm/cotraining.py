@@ -2,8 +2,8 @@
 
 One classifier sees the text alone, the other the record's metadata. Each
 starts from labelled documents. In every round both score all documents,
-and each hands the ones it is surest of, with its own verdict, to the other
-as further training rows. Scores of both are calibrated on labelled
+and each hands those without a label that it is surest of, with its own
+verdict, to the other as further training rows. No row is handed over in two rounds. Scores of both are calibrated on labelled
 documents kept aside and combined as independent evidence.
 """
 
@@ -75,11 +75,17 @@ def _margin(x: np.ndarray, w: np.ndarray) -> np.ndarray:
     return np.clip(x @ w[:-1] + w[-1], -30, 30)
 
 
-def _surest(views: DataFrame, models: list[np.ndarray], count: int) -> list[pd.DataFrame]:
-    """For each view, the ``count`` rows it is surest are good, and as many it is surest are bad."""
+def _surest(views: DataFrame, models: list[np.ndarray], count: int, used: np.ndarray) -> list[pd.DataFrame]:
+    """For each view, the ``count`` rows it is surest are good, and as many it is surest are bad.
+
+    Rows whose ``place`` is among ``used`` are passed over, and rows that share one count once.
+    """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
+            batch = batch[~batch["place"].isin(used)]
+            if batch.empty:
+                continue
             margins = [_margin(np.stack(batch[v].to_numpy()), m) for v, m in zip(("content", "metadata"), models)]
             yield pd.DataFrame({"place": batch["place"], "content": margins[0], "metadata": margins[1]})
 
@@ -89,8 +95,9 @@ def _surest(views: DataFrame, models: list[np.ndarray], count: int) -> list[pd.D
         for good, order in ((1, F.desc(view)), (0, F.asc(view))):
             side = scored.where(F.col(view) > 0 if good else F.col(view) < 0)
             found.append(side.orderBy(order, "place").limit(count).select("place", F.lit(view).alias("view"), F.lit(good).alias("good")))
-    picked = found[0].unionByName(found[1]).unionByName(found[2]).unionByName(found[3])
-    rows = views.join(F.broadcast(picked), "place").select("view", "good", "content", "metadata").toPandas()
+    picked = found[0].unionByName(found[1]).unionByName(found[2]).unionByName(found[3]).distinct()
+    rows = views.join(F.broadcast(picked), "place").select("view", "good", "place", "content", "metadata")
+    rows = rows.dropDuplicates(["view", "good", "place"]).toPandas()
     return [rows[rows["view"] == view] for view in ("content", "metadata")]
 
 
@@ -110,8 +117,8 @@ def score_quality(
     ``labels`` holds ``id_col`` and ``label_col``, 1 for good and 0 for bad;
     null labels and ids are passed over. Training uses ``max_labelled`` of them
     at most, drawn by a hash of the id, a quarter for calibration. In each of
-    ``rounds`` both classifiers score all documents and hand over ``exchanged``
-    of each kind. Scores are probabilities; ``good`` means a ``score`` of at
+    ``rounds`` both classifiers score all documents without one of these labels
+    and hand over ``exchanged`` of each kind. Scores are probabilities; ``good`` means a ``score`` of at
     least one half. Null texts count as empty. If labels do not show both
     kinds, all scores are one half. An empty table gives an empty result.
     """
@@ -137,8 +144,11 @@ def score_quality(
         names = ("content", "metadata")
         own = [[(np.stack(sample[v][~aside].to_numpy()), sample["y"][~aside].to_numpy())] for v in names]
         models = [fit_logistic(*rows[0]) for rows in own]
+        unlabelled = views.join(F.broadcast(known.select("doc_id")), "doc_id", "left_anti")
+        used = np.zeros(0)
         for _ in range(rounds):
-            handed = _surest(views, models, exchanged)
+            handed = _surest(unlabelled, models, exchanged, used)
+            used = np.concatenate([used, *(rows["place"] for rows in handed)])
             for view, (name, given) in enumerate(zip(names, reversed(handed))):
                 if len(given):
                     own[view].append((np.stack(given[name].to_numpy()), given["good"].to_numpy()))

@@ -4,11 +4,15 @@ Validated numbers, dates and addresses are permuted by a keyed Feistel
 network inside their own format: a card number becomes another valid card
 number, a date another date. One key maps equal values to equal pseudonyms
 in every document, so they stay linked, and whoever holds the key can map
-them back. Everything runs as built-in column expressions.
+them back. Everything runs as built-in column expressions, and the key does
+not show in query plans, which logs keep.
 """
 
 from __future__ import annotations
 
+import os
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,12 +37,15 @@ FOUND = (
     + r"))(?![A-Za-z0-9])"
 )
 
+#: Environment variable with the secret key.
+KEY_VARIABLE = "PSEUDONYM_KEY"
+
 ROUNDS = 10
 #: Days from 1900 to 2099: 17 * 4297, so a day is a pair of digits to these bases.
 FIRST_DAY, DAY_BASES = "1900-01-01", (17, 4297)
 
 
-def _permuted(values: Column, bases: Column, key: str, kind: str, reveal: bool) -> Column:
+def _permuted(values: Column, bases: Column, key: Column, kind: str, reveal: bool) -> Column:
     """A keyed permutation of numbers ``values``, each below its entry in ``bases``.
 
     In a round, the right half is hashed with the key and added to the left
@@ -48,7 +55,7 @@ def _permuted(values: Column, bases: Column, key: str, kind: str, reveal: bool)
     half = F.floor(size / 2).cast("int")
 
     def shift(own: Column, own_bases: Column, other: Column, turn: Column) -> Column:
-        digest = F.sha2(F.concat_ws("|", F.lit(key), F.lit(kind), turn.cast("string"), other.cast("array<string>")), 256)
+        digest = F.sha2(F.concat_ws("|", key, F.lit(kind), turn.cast("string"), other.cast("array<string>")), 256)
 
         def entry(value: Column, at: Column) -> Column:
             base = F.get(own_bases, at)
@@ -70,7 +77,7 @@ def _permuted(values: Column, bases: Column, key: str, kind: str, reveal: bool)
     return F.aggregate(turns, start, turn_round, lambda s: F.concat(s["left"], s["right"]))
 
 
-def _characters(text: Column, key: str, kind: str, reveal: bool, letters: int = 26) -> Column:
+def _characters(text: Column, key: Column, kind: str, reveal: bool, letters: int = 26) -> Column:
     """``text`` with digits, capitals and small letters permuted among their like; others stay.
 
     ``letters`` is the length of the alphabet, 6 for hexadecimal numbers.
@@ -113,7 +120,7 @@ def _check_digit(payload: Column) -> Column:
     return F.pmod(-total, F.lit(10)).cast("string")
 
 
-def _date(text: Column, form: str, key: str, reveal: bool) -> Column:
+def _date(text: Column, form: str, key: Column, reveal: bool) -> Column:
     """The pseudonym of a real date from 1900 to 2099 in format ``form``, else null."""
     first = F.to_date(F.lit(FIRST_DAY))
     day = F.datediff(F.try_to_timestamp(text, F.lit(form)).cast("date"), first).cast("long")
@@ -124,7 +131,7 @@ def _date(text: Column, form: str, key: str, reveal: bool) -> Column:
     return F.when(day.between(0, small * large - 1), shown)
 
 
-def pseudonym(found: Column, key: str, reveal: bool = False) -> Column:
+def pseudonym(found: Column, key: Column, reveal: bool = False) -> Column:
     """What stands for one value matched by ``FOUND``; the value itself if it fails validation."""
     whole = lambda pattern: found.rlike(f"^(?:{pattern})$")
     chars = lambda text, kind: _characters(text, key, kind, reveal)
@@ -168,6 +175,15 @@ def pseudonym(found: Column, key: str, reveal: bool = False) -> Column:
     )
 
 
+def secret_key() -> str:
+    """The key in ``PSEUDONYM_KEY``, or else a new one that nobody knows.
+
+    With a new one, equal values stay linked within one result, but not with
+    those of other runs, and nobody can turn the pseudonyms back.
+    """
+    return os.environ.get(KEY_VARIABLE) or secrets.token_hex(32)
+
+
 def pseudonymise(
     docs: DataFrame, key: str, text_col: str = "text", count_col: str | None = "n_replaced", reveal: bool = False
 ) -> DataFrame:
@@ -184,17 +200,19 @@ def pseudonymise(
     of that name is replaced otherwise.
     """
     text = F.col(text_col)
+    # Plans show literals, but not the rows of a local table.
+    hidden = docs.sparkSession.sql("SELECT * FROM VALUES (:key)", args={"key": key}).scalar()
     # A text is cut at the values found; what lies between is put back with their pseudonyms.
     found = F.regexp_extract_all(text, F.lit(FOUND), F.lit(0))
     between = F.split(text, FOUND, -1)
     joined = F.array_join(
         F.transform(F.col("_between"), lambda part, i: F.concat(part, F.coalesce(F.get(F.col("_new"), i), F.lit("")))), ""
     )
-    out = docs.withColumn("_found", found)
+    out = docs.withColumn("_found", found).withColumn("_key", hidden)
     touched = F.size("_found") > 0
-    out = out.withColumn("_new", F.when(touched, F.transform("_found", lambda m: F.coalesce(pseudonym(m, key, reveal), m))))
+    out = out.withColumn("_new", F.when(touched, F.transform("_found", lambda m: F.coalesce(pseudonym(m, F.col("_key"), reveal), m))))
     out = out.withColumn("_between", F.when(touched, between)).withColumn(text_col, F.when(touched, joined).otherwise(text))
     changed = F.size(F.filter(F.zip_with("_found", "_new", lambda a, b: a != b), lambda x: x))
     if count_col:
         out = out.withColumn(count_col, F.greatest(F.coalesce(changed, F.lit(0)), F.lit(0)))
-    return out.drop("_found", "_new", "_between")
+    return out.drop("_found", "_key", "_new", "_between")

@@ -18,7 +18,7 @@ from citegraph.llm.differencing import pack_by_differencing
 from citegraph.llm.fair_mix import mix_sources
 from citegraph.llm.grid_join import near_duplicate_vectors
 from citegraph.llm.pattern_packing import pack_documents
-from citegraph.llm.pseudonyms import pseudonymise
+from citegraph.llm.pseudonyms import pseudonymise, secret_key
 from citegraph.llm.recompression import remove_repeats
 from citegraph.llm.rendezvous import assign_shards
 from citegraph.llm.simhash import simhash_groups
@@ -26,8 +26,6 @@ from citegraph.llm.token_alignment import align_tokenizers
 from citegraph.llm.whitening import in_steps, whiten
 
 SHARDS = 24
-#: Environment variable with the secret key of pseudonyms. Without it, a key anyone can read here is used.
-KEY_VARIABLE = "PSEUDONYM_KEY"
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -66,7 +64,7 @@ def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents with pseudonyms for personal data; ``PSEUDONYM_KEY`` holds the secret key."""
-    return pseudonymise(_table(spark, data_dir, "documents"), os.environ.get(KEY_VARIABLE, "sample key"))
+    return pseudonymise(_table(spark, data_dir, "documents"), secret_key())
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
