@@ -17,23 +17,26 @@ from pyspark.sql import functions as F
 from citegraph.llm.cross_parsing import UNKNOWN, identify_languages
 from citegraph.llm.fair_mix import mix_sources
 from citegraph.llm.pattern_packing import pack_documents
-from citegraph.llm.pseudonyms import pseudonymise
-from citegraph.llm.queries import KEY_VARIABLE
+from citegraph.llm.pseudonyms import pseudonymise, secret_key
 from citegraph.llm.simhash import simhash_groups
 from citegraph.llm.storage import stored
 
 
 def keep_known_languages(
-    spark: SparkSession, docs: DataFrame, sf_dir: str, languages: Sequence[str] | None = None
+    spark: SparkSession, docs: DataFrame, sf_dir: str, languages: Sequence[str] | None = None, min_lead: float = 0.05
 ) -> DataFrame:
     """Keep documents in one of ``languages``, or in any known one, and name the language of those without a label.
 
-    Null texts and texts without letters go. If no document has a label, no
-    language can be told, and without ``languages`` all texts with letters stay.
+    Null texts and texts without letters go, and so do texts that fit two
+    languages almost equally, as those in a script that no label names do. ``min_lead`` is the share of phrases that the
+    likeliest language must save against the next. If no document has a label,
+    no language can be told, and without ``languages`` all texts with letters stay.
     """
     found = identify_languages(docs)
     told = F.col("lang_pred") != UNKNOWN
-    kept = F.col("lang_pred").isin(list(languages)) if languages else told | F.col("text").rlike(r"\p{L}")
+    clear = told & (F.col("score") >= min_lead)
+    # Where labels exist, every text with a letter is told some language.
+    kept = clear & F.col("lang_pred").isin(list(languages)) if languages else clear | (~told & F.col("text").rlike(r"\p{L}"))
     return found.where(kept).withColumn("lang", F.coalesce("lang", F.when(told, F.col("lang_pred")))).select(*docs.columns)
 
 
@@ -51,7 +54,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put pseudonyms for personal data, under the key in ``PSEUDONYM_KEY``."""
-    return pseudonymise(docs, os.environ.get(KEY_VARIABLE, "sample key"), count_col=None)
+    return pseudonymise(docs, secret_key(), count_col=None)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
