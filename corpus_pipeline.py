@@ -23,13 +23,14 @@ from citegraph.llm.storage import stored
 
 
 def keep_known_languages(
-    spark: SparkSession, docs: DataFrame, sf_dir: str, languages: Sequence[str] | None = None, min_lead: float = 0.05
+    spark: SparkSession, docs: DataFrame, sf_dir: str, languages: Sequence[str] | None = None, min_lead: float = 0.0
 ) -> DataFrame:
     """Keep documents in one of ``languages``, or in any known one, and name the language of those without a label.
 
-    Null texts and texts without letters go, and so do texts that fit two
-    languages almost equally, as those in a script that no label names do. ``min_lead`` is the share of phrases that the
-    likeliest language must save against the next. If no document has a label,
+    Null texts and texts without letters go. ``min_lead`` is the share of
+    phrases that the likeliest language must save against the next. Above 0, it
+    drops texts in a script that no label names, but also some good ones that
+    mix languages or are very short. If no document has a label,
     no language can be told, and without ``languages`` all texts with letters stay.
     """
     found = identify_languages(docs)
