@@ -11,7 +11,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from citegraph.operators import coauthors, main_paths
+from citegraph.operators import coauthors, main_paths, titles
 from citegraph.operators.as_of import attach_version_in_force
 from citegraph.operators.bursts import citation_bursts
 from citegraph.operators.coauthors import author_triangles
@@ -159,6 +159,16 @@ def test_similar_titles_match_brute_force(spark):
     assert similar_titles(spark.createDataFrame([], shape), spark.createDataFrame(known, shape)).count() == 0
 
 
+def test_titles_need_two_first_words_in_common_to_be_compared(spark):
+    words = [["a", "b", "c", "d", "e"], ["a", "v", "w", "x", "y"], ["b", "a", "c", "d", "e", "f"], ["z"]]
+    sets = spark.createDataFrame(list(enumerate(words)), "set bigint, words array<string>")
+    frequency = spark.createDataFrame([(w, 1 + i) for i, w in enumerate("abcdefvwxyz")], "word string, n bigint")
+    keys = defaultdict(set)
+    for r in titles._word_pairs(sets, frequency).collect():
+        keys[r["set"]].add(r["pair"])
+    assert keys[0] & keys[2] and not keys[0] & keys[1] and len(keys[3]) == 1
+
+
 @pytest.mark.parametrize("rows_a_slice", [5, 1_000_000])
 def test_versions_in_force_also_for_a_key_dealt_to_many_tasks(spark, rows_a_slice):
     rng, day = random.Random(5), datetime(2020, 1, 1)
