@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from fractions import Fraction
+from functools import partial
 
 import pytest
 
@@ -140,6 +141,27 @@ def test_depth_matches_brute_force(spark, seed):
     assert got == brute_depth(pairs)
 
 
+def test_depth_sweeps_through_many_ranges(spark, monkeypatch):
+    monkeypatch.setattr(G, "ranges", partial(G.ranges, least=5))
+    rnd = random.Random(7)
+    pairs = [(a, b) for a in range(1, 60) for b in range(a) if rnd.random() < 0.08]
+    # Levels that some links do not follow cost steps, not results.
+    hint = spark.createDataFrame([(v, v if v % 7 else 0) for v in range(60)], "id bigint, level int")
+    got = {r["id"]: r["depth"] for r in G.citation_depth(edges_df(spark, pairs), hint).collect()}
+    assert got == brute_depth(pairs)
+
+
+def test_depth_of_a_long_chain_takes_few_jobs(spark):
+    chain = edges_df(spark, [(v + 1, v) for v in range(400)])
+    hint = spark.range(401).selectExpr("id", "id AS level")
+    spark.sparkContext.setJobGroup("long chain", "depth of a long chain")
+    try:
+        assert G.citation_depth(chain, hint).agg({"depth": "max"}).first()[0] == 400
+        assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("long chain")) < 80
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
 @pytest.mark.parametrize("seed", [4, 5, 6])
 def test_cycle_core_matches_brute_force(spark, seed):
     rnd = random.Random(seed)
