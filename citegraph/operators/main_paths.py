@@ -8,13 +8,12 @@ Both are counted together, as logarithms, since they soon exceed any number.
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from citegraph.operators.graph import graph_vertices, require_dag
-from citegraph.operators.spread import spread
+from citegraph.operators.sweep import ranges, sweep
 from citegraph.session import cut_lineage
 
 #: Values whose logarithms lie in one range of this width are added up as plain numbers.
@@ -31,33 +30,31 @@ def log_sum(log: Column, ranges: int) -> Column:
     return top + F.ln(sum((F.coalesce(F.exp(s - top), F.lit(0.0)) for s in sums), F.lit(0.0)))
 
 
-def _path_counts(both: DataFrame, vertices: DataFrame) -> DataFrame:
-    """``side, id, paths``: logarithm of the number of paths that reach each vertex along ``both``'s links.
-
-    In each step, paths move on by one link. ``moving`` are those that
-    arrived in the last step, ``paths`` all so far.
-    """
-    met = both.select("side", F.col("next").alias("id")).distinct().withColumn("met", F.lit(True))
-    start = F.when(F.col("met").isNull(), 0.0)
-    state = vertices.join(met, ["side", "id"], "left").select(
-        "side", "id", start.alias("moving"), start.alias("paths"), F.col("met").isNull().alias("changed")
-    )
-    state, steps, most = cut_lineage(state), 8, math.log(max(both.count(), 2))
-    ranges = [1]
-
-    def widen(now: DataFrame) -> None:
-        # A step multiplies no number by more than there are links.
-        ranges[0] = int(((now.agg(F.max("paths")).first()[0] or 0.0) + steps * most) // RANGE) + 1
+def _gathered(log: Column, top: float) -> Column:
+    """Aggregate: :func:`log_sum` of logarithms up to ``top``."""
+    return log_sum(log, int(top // RANGE) + 1)
 
-    def combine(own: Column) -> list[Column]:
-        arriving = F.when(~own, F.col("moving"))
-        return [
-            log_sum(arriving, ranges[0]).alias("moving"),
-            log_sum(F.when(own, F.col("paths")).otherwise(F.col("moving")), ranges[0]).alias("paths"),
-            (F.count(arriving) > 0).alias("changed"),
-        ]
 
-    return spread(both, state, combine, ("side", "id"), steps, widen).select("side", "id", "paths")
+def _path_counts(both: DataFrame, vertices: DataFrame) -> DataFrame:
+    """``part, id, value``: logarithm of the number of paths that reach each vertex along ``both``'s links."""
+    met = both.select(F.col("next_part").alias("part"), F.col("next").alias("id"), F.lit(float("-inf")).alias("value")).distinct()
+    return sweep(both, vertices.join(met, ["part", "id"], "left").fillna(0.0, "value"), np.logaddexp, _gathered)
+
+
+def _both_ways(down: DataFrame, up: DataFrame, parts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Links and vertices to sweep ``down`` from citing to cited works and ``up`` the other way; parts of the latter are negative."""
+    source, target = (parts.select(F.col("id").alias(end), F.col("part").alias(f"_{end}")) for end in ("source", "target"))
+    down, up = (edges.select("source", "target").join(source, "source").join(target, "target") for edges in (down, up))
+    links = down.select(F.col("_source").alias("part"), F.col("source").alias("id"), F.col("_target").alias("next_part"), F.col("target").alias("next"))
+    links = links.unionByName(
+        up.select(
+            (-1 - F.col("_target")).alias("part"),
+            F.col("target").alias("id"),
+            (-1 - F.col("_source")).alias("next_part"),
+            F.col("source").alias("next"),
+        )
+    )
+    return links, parts.unionByName(parts.select("id", (-1 - F.col("part")).alias("part")))
 
 
 def main_paths(edges: DataFrame, hint: DataFrame | None = None) -> DataFrame:
@@ -71,15 +68,11 @@ def main_paths(edges: DataFrame, hint: DataFrame | None = None) -> DataFrame:
     """
     require_dag(edges, hint)
     pairs = cut_lineage(edges.select("source", "target").distinct())
-    down, up = F.lit("down").alias("side"), F.lit("up").alias("side")
-    both = pairs.select(down, F.col("source").alias("id"), F.col("target").alias("next")).unionByName(
-        pairs.select(up, F.col("target").alias("id"), F.col("source").alias("next"))
-    )
-    vertices = graph_vertices(pairs)
-    vertices = vertices.select(down, "id").unionByName(vertices.select(up, "id"))
+    parts = ranges(graph_vertices(pairs), hint)
+    both, vertices = _both_ways(pairs, pairs, parts)
     counts = _path_counts(both, vertices)
-    before = counts.where("side = 'down'").select(F.col("id").alias("source"), F.col("paths").alias("_before"))
-    after = counts.where("side = 'up'").select(F.col("id").alias("target"), F.col("paths").alias("_after"))
+    before = counts.where("part >= 0").select(F.col("id").alias("source"), F.col("value").alias("_before"))
+    after = counts.where("part < 0").select(F.col("id").alias("target"), F.col("value").alias("_after"))
     weighed = pairs.join(before, "source").join(after, "target").withColumn("log_paths", F.col("_before") + F.col("_after"))
     most = {end: weighed.groupBy(end).agg(F.max("log_paths").alias(f"_of_{end}")) for end in ("source", "target")}
     top = F.broadcast(weighed.agg(F.max("log_paths").alias("_top")))  # one row
@@ -94,25 +87,14 @@ def main_paths(edges: DataFrame, hint: DataFrame | None = None) -> DataFrame:
         )
     )
     # Follow the best edges from the ends of the first ones.
-    best = known.where("onward").select(down, F.col("source").alias("id"), F.col("target").alias("next")).unionByName(
-        known.where("back").select(up, F.col("target").alias("id"), F.col("source").alias("next"))
-    )
-    begins = known.where("first").select(down, F.col("target").alias("id")).unionByName(
-        known.where("first").select(up, F.col("source").alias("id"))
-    ).distinct()
-    state = vertices.join(begins.withColumn("changed", F.lit(True)), ["side", "id"], "left").fillna(False)
-    state = cut_lineage(state.withColumn("reached", F.col("changed")))
-    reached = spread(
-        best,
-        state,
-        lambda own: [
-            F.max("reached").alias("reached"),
-            (F.max("reached") & ~F.max(F.when(own, F.col("reached")))).alias("changed"),
-        ],
-        ("side", "id"),
-    ).where("reached")
-    onward = reached.where("side = 'down'").select(F.col("id").alias("source"), F.lit(True).alias("_down"))
-    back = reached.where("side = 'up'").select(F.col("id").alias("target"), F.lit(True).alias("_up"))
+    best, vertices = _both_ways(known.where("onward"), known.where("back"), parts)
+    begins = known.where("first").select(F.explode(F.expr("array((target AS id, true AS down), (source AS id, false AS down))")).alias("b"))
+    begins = begins.select("b.*").distinct().withColumn("first", F.lit(1.0))
+    start = vertices.withColumn("down", F.col("part") >= 0).join(begins, ["id", "down"], "left")
+    start = start.select("part", "id", F.coalesce("first", F.lit(0.0)).alias("value"))
+    reached = sweep(best, start, np.maximum, lambda value, _: F.max(value)).where("value > 0")
+    onward = reached.where("part >= 0").select(F.col("id").alias("source"), F.lit(True).alias("_down"))
+    back = reached.where("part < 0").select(F.col("id").alias("target"), F.lit(True).alias("_up"))
     on_path = F.expr("first OR (onward AND _down IS NOT NULL) OR (back AND _up IS NOT NULL)")
     return known.join(onward, "source", "left").join(back, "target", "left").select(
         "source", "target", "log_paths", on_path.alias("main")

@@ -6,6 +6,7 @@ import math
 import random
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
+from functools import partial
 from itertools import combinations
 
 import pytest
@@ -86,6 +87,14 @@ def test_main_paths_match_exact_counts(spark, monkeypatch, width):
         main_paths.main_paths(spark.createDataFrame([(1, 2), (2, 1)], EDGES))
 
 
+def test_main_paths_are_the_same_through_many_ranges(spark, monkeypatch):
+    edges = spark.createDataFrame([(max(p), min(p)) for p in _graph(8, 30, 90) if p[0] != p[1]], EDGES)
+    rows = lambda: {(r["source"], r["target"]): (round(r["log_paths"], 9), r["main"]) for r in main_paths.main_paths(edges).collect()}
+    whole = rows()
+    monkeypatch.setattr(main_paths, "ranges", partial(main_paths.ranges, least=8))
+    assert rows() == whole
+
+
 def test_core_numbers_match_peeling(spark):
     clique = [(a, b) for a in range(200, 206) for b in range(200, a)]
     pairs = [*_graph(2, 80, 200), *clique, *[(300, i) for i in range(301, 340)], (400, 400)]
