@@ -12,7 +12,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from citegraph.operators import coauthors, main_paths, titles
+from citegraph.operators import coauthors, cores, main_paths, titles
 from citegraph.operators.as_of import attach_version_in_force
 from citegraph.operators.bursts import citation_bursts
 from citegraph.operators.coauthors import author_triangles
@@ -25,6 +25,7 @@ from citegraph.operators.reach import citation_reach
 from citegraph.operators.references import resolve_references
 from citegraph.operators.titles import similar_titles
 from citegraph.operators.venues import latest_venues, venue_top_shares
+from citegraph.session import cut_lineage
 
 EDGES = "source bigint, target bigint"
 
@@ -117,6 +118,15 @@ def test_core_numbers_match_peeling(spark):
     assert found[200] == (5, 5, True) and found[300][1] == 1 and found[400] == (0, 0, False)
 
 
+def test_core_numbers_read_only_neighbours_of_falling_vertices(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(cores, "cut_lineage", lambda df: stored.append(cut_lineage(df)) or stored[-1])
+    path = [(i, i + 1) for i in range(16)]  # falls from 2 to 1 from both ends, a step at a time
+    found = core_numbers(spark.createDataFrame(path, EDGES)).collect()
+    assert {tuple(r)[2:] for r in found} == {(1, True)} and len(found) == 17
+    assert sum(df.count() <= 2 for df in stored) >= 7
+
+
 def test_bursts_of_a_steady_and_a_sudden_article(spark):
     years = range(2000, 2010)
     rows = [(1, y, 10) for y in years] + [(2, y, 40 if y in (2004, 2005) else 2) for y in years]
