@@ -15,7 +15,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -50,40 +50,49 @@ def _members(bylines: DataFrame, authors_col: str) -> tuple[DataFrame, DataFrame
     return authors, cut_lineage(seats.join(authors, "author").select("byline", "team", "size").distinct())
 
 
-def _closed(links: pd.DataFrame) -> pd.DataFrame:
+def _closed(links: pa.Table) -> pa.Table:
     """``team, triangles``: pairs of authors in two other teams that are linked to a team and to each other.
 
     ``links`` run from ``a`` to ``b``. ``side`` tells whether a link joins the
     first and second corner of a triangle, the first and third, or the second and third.
     """
-    ids, ends = np.unique(links[["a", "b"]].to_numpy(), return_inverse=True)
-    ends, side = ends.reshape(-1, 2), links["side"].to_numpy()
+    # Several tasks share a machine's memory, so teams are numbered anew in 32 bits, one column at a time.
+    ids = np.unique(np.concatenate([np.unique(links[c].to_numpy()) for c in "ab"]))
+    a, b = (np.searchsorted(ids, links[c].to_numpy()).astype(np.int32) for c in "ab")
     size, found = np.zeros(len(ids), np.int64), np.zeros(len(ids), np.int64)
-    size[ends] = links[["size_a", "size_b"]].to_numpy()
-    first, (far_a, far_c), third = ends[side == 0], ends[side == 1].T, ends[side == 2]
-    far = np.sort(far_a * len(ids) + far_c)
-    third = third[np.lexsort((third[:, 1], third[:, 0]))]
-    start, stop = (np.searchsorted(third[:, 0], first[:, 1], side=s) for s in ("left", "right"))
+    size[a] = links["size_a"].to_numpy()
+    size[b] = links["size_b"].to_numpy()
+    side = links["side"].to_numpy()
+    far, third = (np.sort(a[side == k].astype(np.int64) * len(ids) + b[side == k]) for k in (1, 2))
+    near, middle = a[side == 0], b[side == 0]
+    del a, b, side
     if not len(far) or not len(third):
-        first = first[:0]
-    steps = np.cumsum(stop - start)[: len(first)]
+        near, middle = near[:0], middle[:0]
+    start, stop = (np.searchsorted(third, (middle.astype(np.int64) + k) * len(ids)) for k in (0, 1))
+    last = (third % max(len(ids), 1)).astype(np.int32)
+    del third
+    steps = np.cumsum(stop - start)
     at = 0
-    while at < len(first):
+    while at < len(near):
         # At least one link, and as many as have few enough continuations together.
         before = steps[at - 1] if at else 0
         end = max(at + 1, int(np.searchsorted(steps, before + PAIRS_AT_ONCE, side="right")))
         count = stop[at:end] - start[at:end]
-        link = np.repeat(np.arange(at, end), count)
-        place = np.arange(len(link)) - np.repeat(np.cumsum(count) - count, count) + start[link]
-        a, b, c = first[link, 0], first[link, 1], third[place, 1]
-        wanted = a * len(ids) + c
-        met = far[np.minimum(np.searchsorted(far, wanted), len(far) - 1)] == wanted
-        a, b, c = a[met], b[met], c[met]
-        for own, one, other in ((a, b, c), (b, a, c), (c, a, b)):
+        link = np.repeat(np.arange(at, end, dtype=np.int32), count)
+        place = np.repeat((start[at:end] - np.cumsum(count) + count).astype(np.int32), count)
+        place += np.arange(len(link), dtype=np.int32)
+        wanted = near[link].astype(np.int64) * len(ids)
+        wanted += last[place]
+        spot = np.searchsorted(far, wanted)
+        met = far[np.minimum(spot, len(far) - 1, out=spot)] == wanted
+        del wanted, spot
+        link, place = link[met], place[met]
+        x, y, z = near[link], middle[link], last[place]
+        for own, one, other in ((x, y, z), (y, x, z), (z, x, y)):
             np.add.at(found, own, size[one] * size[other])
         at = end
     met = found > 0
-    return pd.DataFrame({"team": ids[met], "triangles": found[met]})
+    return pa.table({"team": ids[met], "triangles": found[met]})
 
 
 def _team_triangles(links: DataFrame, links_a_task: int) -> DataFrame:
@@ -93,14 +102,14 @@ def _team_triangles(links: DataFrame, links_a_task: int) -> DataFrame:
     colours = math.ceil(max(1.0, by_size, (2 * shuffle_partitions(links.sparkSession)) ** (1 / 3)))
     a, b = (F.col(c) % colours for c in "ab")
     every = F.sequence(F.lit(0), F.lit(colours - 1)).cast("array<bigint>")
-    corners = lambda side, x, y, z: F.struct(F.lit(side).alias("side"), x.alias("x"), y.alias("y"), z.alias("z"))
+    corners = lambda side, x, y, z: F.struct(F.lit(side).cast("byte").alias("side"), ((x * colours + y) * colours + z).alias("key"))
     tasks = F.concat(
         F.transform(every, lambda c: corners(0, a, b, c)),
         F.transform(every, lambda c: corners(1, a, c, b)),
         F.transform(every, lambda c: corners(2, c, a, b)),
     )
     dealt = links.select("*", F.explode(tasks).alias("task")).select("a", "b", "size_a", "size_b", "task.*")
-    found = dealt.groupBy("x", "y", "z").applyInPandas(_closed, "team bigint, triangles bigint")
+    found = dealt.groupBy("key").applyInArrow(_closed, "team bigint, triangles bigint")
     return found.groupBy("team").agg(F.sum("triangles").alias("triangles"))
 
 

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import math
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 from functools import partial
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -278,3 +281,15 @@ def test_author_triangles_match_brute_force(spark, monkeypatch, links_a_task):
         pairs = len(others) * (len(others) - 1) / 2
         assert found[name] == (len(others), triangles, triangles / pairs if pairs else None)
     assert author_triangles(spark.createDataFrame([], "authors array<string>")).count() == 0
+
+
+def test_triangles_of_many_links_need_little_memory():
+    rng = np.random.default_rng(5)
+    ends = np.sort(rng.integers(0, 100_000, (300_000, 2)), axis=1)
+    sizes, side = np.ones(len(ends), np.int64), rng.integers(0, 3, len(ends)).astype(np.int8)
+    links = pa.table({"a": ends[:, 0], "b": ends[:, 1], "size_a": sizes, "size_b": sizes, "side": side})
+    tracemalloc.start()
+    coauthors._closed(links)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 60 * len(ends)  # bytes beside the links themselves
