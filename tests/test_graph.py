@@ -63,6 +63,13 @@ def test_teleport_shares_flags_and_normalises(spark):
     assert rows[5]["usable"] is False
 
 
+def test_the_walk_ends_with_the_round_that_falls_below_epsilon(spark):
+    # Nothing leaves a cycle, so each round keeps just half of the mass.
+    res = pagerank(edges_df(spark, [(1, 2), (2, 1)]), method="series", epsilon=1e-3)
+    assert res.iterations == 10 and res.last_change == 2**-10
+    assert {r["pagerank"] for r in res.ranks.collect()} == {0.5}
+
+
 def test_power_iteration_counts_rounds_and_stops_below_epsilon(spark):
     res = pagerank(edges_df(spark, [(4, 2), (4, 3), (2, 1), (3, 1)]), method="power")
     assert res.last_change < 1e-13
