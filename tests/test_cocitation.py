@@ -8,6 +8,7 @@ from fractions import Fraction
 import pandas as pd
 import pytest
 
+from citegraph.operators import cocitation
 from citegraph.operators.cocitation import disruption, related
 from citegraph.operators.positions import rank_correlation
 from citegraph.plans import reports
@@ -47,6 +48,16 @@ def test_related(spark, pairs):
         assert got.get(a, {}) == {i: (b, shared[b], float(strength[b])) for i, b in enumerate(order, 1)}
 
 
+def test_related_is_the_same_in_small_shares(spark, pairs, monkeypatch):
+    edges = spark.createDataFrame(pairs, "source long, target long")
+    whole = sorted(map(tuple, related(edges).collect()))
+    monkeypatch.setattr(cocitation, "SHARE_CITED", 7)  # id 0 is cited by most others, so its partners are split
+    monkeypatch.setattr(cocitation, "GROUP_PAIRS", 200)
+    assert sorted(map(tuple, related(edges).collect())) == whole
+    assert len([r for r in whole if r[0] == 0]) == 10
+    assert related(edges.limit(0)).count() == 0
+
+
 def test_no_edges(spark):
     none = spark.createDataFrame([], "source long, target long")
     assert disruption(none).count() == 0 and related(none).count() == 0
