@@ -9,7 +9,9 @@ from functools import partial
 import pytest
 
 from citegraph.operators import graph as G
+from citegraph.operators import pagerank as pr
 from citegraph.operators.pagerank import graph_metrics, pagerank, teleport_shares, walk_on
+from citegraph.operators.sweep import ranges
 
 
 def edges_df(spark, pairs):
@@ -211,3 +213,15 @@ def test_each_round_of_the_walk_is_computed_once(spark):
     plan = state._jdf.queryExecution().optimizedPlan().toString()
     assert sum("Join" in line for line in plan.splitlines()) == 6
     assert {r["id"]: (r["m"], r["x"]) for r in state.collect()} == {1: (0.0, 0.75), 2: (0.0, 0.5)}
+
+
+def test_one_pass_down_the_levels_gives_the_scores_of_the_walk(spark, monkeypatch):
+    rng = random.Random(5)
+    e = edges_df(spark, [(a, rng.randrange(a)) for a in range(1, 24) for _ in range(3)])
+    # The hint is wrong about one vertex and says nothing about another.
+    hint = spark.createDataFrame([(v, v if v != 20 else 22) for v in range(1, 24)], "id bigint, level bigint")
+    levels = G.topological_levels(e, hint)
+    walked = scores(pagerank(e, method="series"))
+    monkeypatch.setattr(pr, "ranges", lambda vertices, hint, **_: ranges(vertices, hint, least=8))
+    monkeypatch.setattr(pr, "walk_out", None)
+    assert scores(pagerank(e, method="series", levels=levels)) == pytest.approx(walked, abs=1e-13)
